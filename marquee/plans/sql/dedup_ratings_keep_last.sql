@@ -8,6 +8,6 @@ WITH valid AS (
   SELECT 'half', user_id, movie_id, CAST(rating AS DOUBLE), "timestamp", seq
   FROM half_ratings WHERE rating BETWEEN 0.5 AND 5.0
 )
-SELECT dataset, user_id, movie_id, arg_max(rating, seq) AS rating,
-       arg_max("timestamp", seq) AS "timestamp", max(seq) AS seq
+SELECT dataset, user_id, movie_id, arg_max_null(rating, seq) AS rating,
+       arg_max_null("timestamp", seq) AS "timestamp", max(seq) AS seq
 FROM valid GROUP BY dataset, user_id, movie_id

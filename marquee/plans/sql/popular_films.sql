@@ -1,5 +1,5 @@
 WITH clean AS (
-  SELECT user_id, movie_id, arg_max(rating, seq) AS rating
+  SELECT user_id, movie_id, arg_max_null(rating, seq) AS rating
   FROM star_ratings
   WHERE rating BETWEEN 1 AND 5
     AND user_id IN (SELECT user_id FROM raters)
