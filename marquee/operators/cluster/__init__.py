@@ -225,7 +225,8 @@ def cluster_profiles(labels: DataFrame, features: DataFrame, raters: DataFrame)
     Modes break ties toward the smallest string; genres with no non-zero mean
     rank last, by name.
     """
-    joined = labels.select("user_id", "cluster_id").join(features, "user_id").join(
+    genre_cols = features.select("user_id", *[q(c) for c in RMEAN_COLUMNS])
+    joined = labels.select("user_id", "cluster_id").join(genre_cols, "user_id").join(
         raters.select("user_id", "is_female", "age_midpoint", "age_label", "occupation_label"), "user_id", "left"
     )
     genre_means = [F.avg(F.when(q(c) != 0, q(c))).alias(f"_gm{i}") for i, c in enumerate(RMEAN_COLUMNS)]
@@ -297,3 +298,16 @@ def pca_projection(std_wide: DataFrame, columns=FEATURE_COLUMNS) -> DataFrame:
         "user_id", dot(w1).alias("pc1"), dot(w2).alias("pc2"),
         F.lit(float(evr[0])).alias("evr1"), F.lit(float(evr[1])).alias("evr2"),
     )
+
+
+def assign_maps(profiles: DataFrame, scaler: DataFrame, centroids: DataFrame, columns=FEATURE_COLUMNS) -> DataFrame:
+    """Nearest saved centroid for profiles given as feature-name -> value maps.
+
+    Missing features count as a raw 0 before scaling, unknown names are
+    ignored, and a feature with deviation 0 scales to 0.
+    """
+    wide = profiles.select(
+        "user_id", *[F.coalesce(F.try_element_at("profile", F.lit(c)), F.lit(0.0)).cast("double").alias(c) for c in columns])
+    from marquee.operators.features import standardize_with_table
+
+    return nearest_centroid(standardize_with_table(wide, scaler, columns), centroids, columns)

@@ -114,8 +114,13 @@ def fit_segments(spark: SparkSession, folder: str, ks=K_VALUES, restarts: int =
     labels = store.write("assignments", cluster.nearest_centroid(std, centroids))
     store.write("cluster_profiles", cluster.cluster_profiles(labels, feats, d.clean_raters))
     store.write_json("feature_order", {"features": list(FEATURE_COLUMNS), "k": int(best_k)})
+    from marquee.operators.diagnostics import mutual_info, variance_report
+
+    store.write("variance_report", variance_report(feats))
+    store.write("mutual_info_report", mutual_info(std, labels))
     std.unpersist()
     store.mark_complete()
+    fit_outliers(spark, folder)
     return store
 
 
@@ -158,3 +163,66 @@ def assign_partial_profiles(spark: SparkSession, folder: str) -> DataFrame:
     baseline = features.feature_baseline(store.read("user_features"))
     wide = features.complete_profiles(partial_profiles(d.clean_raters), baseline)
     return assign_profiles(wide, store)
+
+
+def fit_outliers(spark: SparkSession, folder: str, refit: bool = False) -> Store:
+    """Isolation forest on the standardised features: saves scaler, forest and scores."""
+    from marquee.operators.diagnostics import isolation, outlier_flags
+
+    store = model_store(spark, folder, "isolation_outlier_scores")
+    if store.is_complete() and not refit:
+        return store
+    d = FeatureData(spark, folder)
+    feats = store.write("user_features", d.user_features)
+    moments = features.column_moments(feats)
+    scaler = store.write("scaler", features.scaler_table(moments))
+    pts = cluster.points_frame(features.standardize_with_table(feats, scaler)).persist(StorageLevel.MEMORY_AND_DISK)
+    nodes, m = isolation.fit_forest(pts)
+    nodes = store.write("forest", nodes)
+    store.write_json("forest_meta", {"sample_size": m, "trees": 200, "features": list(FEATURE_COLUMNS)})
+    scores = isolation.score(pts, nodes, m)
+    scores = store.write("scores", scores)
+    flagged, threshold = outlier_flags(scores)
+    store.write("outliers", flagged.select("user_id", "anomaly_score", "is_outlier"))
+    store.write_json("threshold", {"threshold": threshold, "contamination": 0.05})
+    pts.unpersist()
+    store.mark_complete()
+    return store
+
+
+def isolation_outlier_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return fit_outliers(spark, folder).read("outliers")
+
+
+def outlier_flags(spark: SparkSession, folder: str) -> DataFrame:
+    from marquee.operators.diagnostics import outlier_summary
+
+    return outlier_summary(isolation_outlier_scores(spark, folder))
+
+
+def top_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    from marquee.operators.diagnostics import top_anomalies as top
+
+    return top(fit_outliers(spark, folder).read("scores"))
+
+
+def variance_report(spark: SparkSession, folder: str) -> DataFrame:
+    from marquee.operators.diagnostics import variance_report as report
+
+    return report(FeatureData(spark, folder).user_features)
+
+
+def variance_select(spark: SparkSession, folder: str) -> DataFrame:
+    from marquee.operators.diagnostics import variance_select as select
+
+    return select(FeatureData(spark, folder).user_features)
+
+
+def mutual_info_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 standardised features most informative about the fitted cluster id."""
+    from marquee.operators.diagnostics import mutual_info
+
+    store = fit_segments(spark, folder)
+    feats = store.read("user_features")
+    std = features.standardize_with_table(feats, store.read("scaler"))
+    return mutual_info(std, store.read("assignments"))

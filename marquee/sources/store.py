@@ -46,8 +46,10 @@ class Store:
     def mark_complete(self, key: str = "_COMPLETE") -> None:
         self.write_json(key, {"complete": True})
 
+    def exists(self, name: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
     def is_complete(self, key: str = "_COMPLETE") -> bool:
-        try:
-            return bool(self.read_json(key).get("complete"))
-        except Exception:
-            return False
+        return self.exists(key) and bool(self.read_json(key).get("complete"))
