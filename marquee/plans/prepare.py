@@ -108,3 +108,39 @@ def popular_films(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
 def popular_films_approx(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """Approximate top films of the half-star set from one bounded-memory pass."""
     return popular.popular_top_n_approx(RatingData(spark, folder).half_clean, n)
+
+
+def run_prepare(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """The cleaning batch: clean tables, train and test splits, audit and missing-value report.
+
+    Every output is replaced whole on a rerun.  Returns the stacked missing
+    report of the raw and clean tables, as written (CSV with a header).
+    """
+    from marquee.plans.segment import model_store
+    from marquee.sources.store import Store
+
+    store = Store(spark, out_root) if out_root else model_store(spark, folder, "prepare_clean_tables")
+    d = RatingData(spark, folder)
+    films_clean = clean.parse_film_titles(d.films).join(clean.film_genre_flags(d.films), "movie_id")
+    outputs = {
+        "raters": store.write("raters_clean", d.clean_raters),
+        "films": store.write("films_clean", films_clean),
+        "star_ratings": store.write("star_ratings_clean", d.star_clean),
+        "half_ratings": store.write("half_ratings_clean", d.half_clean),
+        "film_tags": store.write("film_tags_clean", d.tags_clean),
+    }
+    split = clean.time_split(outputs["star_ratings"], 0.8)
+    store.write("train", split.filter(F.col("split") == "train").drop("split"))
+    store.write("test", split.filter(F.col("split") == "test").drop("split"))
+    store.write("cleaning_audit", clean.cleaning_audit(d.star, d.raters, d.films, d.half, d.tags))
+    raw = [("raters.raw", d.raters), ("films.raw", d.films), ("star_ratings.raw", d.star),
+           ("half_ratings.raw", d.half), ("film_tags.raw", d.tags)]
+    cleaned = [(f"{name}.clean", df) for name, df in outputs.items()]
+    report = clean.missing_report(raw + cleaned)
+    store.write("missing_report", report.coalesce(1), fmt="csv", header="true")
+    return store.read("missing_report", fmt="csv", header="true",
+                      schema="dataset string, column string, n_missing bigint, pct_missing double, n_rows bigint")
+
+
+def prepare_clean_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return run_prepare(spark, folder)

@@ -29,8 +29,10 @@ class Store:
         writer.format(fmt).save(self.path(name))
         return self.read(name, fmt, **options) if fmt == "parquet" else df
 
-    def read(self, name: str, fmt: str = "parquet", **options) -> DataFrame:
+    def read(self, name: str, fmt: str = "parquet", schema: str | None = None, **options) -> DataFrame:
         reader = self.spark.read.format(fmt)
+        if schema:
+            reader = reader.schema(schema)
         for k, v in options.items():
             reader = reader.option(k, v)
         return reader.load(self.path(name))
