@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_BUCKETS = 4096
+_BUCKETS = 65536
 _LONG_MAX = 2**63 - 1
 
 
@@ -63,6 +63,20 @@ def kth_smallest_key(df: DataFrame, key_cols, k: int, buckets: int = _BUCKETS):
         cur.unpersist()
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage, for inputs scanned several times.
+
+    Uses the session's checkpoint folder (shared by all executors) when one
+    is set, otherwise keeps the rows in executor memory and disk.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir() or df.sparkSession.conf.get("spark.checkpoint.dir", None):
+        from marquee.session import shared_root
+
+        shared_root(df.sparkSession)
+        return df.checkpoint()
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def time_split(ratings: DataFrame, ratio: float = 0.8, ts_col: str = "timestamp", order_col: str = "seq") -> DataFrame:
     """Label rows ``train`` or ``test``: the earliest floor(n * ratio) rows train.
 
@@ -73,7 +87,7 @@ def time_split(ratings: DataFrame, ratio: float = 0.8, ts_col: str = "timestamp"
         raise ValueError("ratio must lie strictly between 0 and 1")
     t = F.coalesce(F.unix_micros(F.col(ts_col)), F.lit(_LONG_MAX)) if dict(ratings.dtypes)[ts_col].startswith("timestamp") \
         else F.coalesce(F.col(ts_col), F.lit(_LONG_MAX))
-    keyed = ratings.withColumn("_t", t)
+    keyed = materialize(ratings.withColumn("_t", t))
     n = keyed.count()
     cut = math.floor(n * ratio)
     if cut == 0:
@@ -99,7 +113,7 @@ def random_split(df: DataFrame, row_key: str, seed: int = 42, test_fraction: flo
     """
     if not 0.0 < test_fraction < 1.0:
         raise ValueError("test_fraction must lie strictly between 0 and 1")
-    keyed = df.withColumn("_h", _unit_hash(seed, F.col(row_key)))
+    keyed = materialize(df.withColumn("_h", _unit_hash(seed, F.col(row_key))))
     n = keyed.count()
     n_test = math.floor(n * test_fraction)
     if n_test == 0:

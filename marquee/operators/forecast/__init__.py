@@ -177,13 +177,19 @@ def fit_forest(train: DataFrame, features=FEATURES, target: str = "n_ratings_log
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import RandomForestRegressor
 
+    from marquee.operators.sizing import cached_by_size
+
     assembler = VectorAssembler(inputCols=list(features), outputCol="_x")
     forest = RandomForestRegressor(
         featuresCol="_x", labelCol=target, predictionCol="predicted_log", numTrees=trees, maxDepth=depth,
         minInstancesPerNode=min_leaf, featureSubsetStrategy="all", subsamplingRate=1.0, bootstrap=True,
-        seed=seed, maxBins=256,
+        seed=seed, maxBins=64,
     )
-    return Pipeline(stages=[assembler, forest]).fit(train)
+    data = cached_by_size(train.select(*features, target))
+    try:
+        return Pipeline(stages=[assembler, forest]).fit(data)
+    finally:
+        data.unpersist()
 
 
 def predict_forest(df: DataFrame, model) -> DataFrame:

@@ -22,7 +22,9 @@ from marquee.sources.store import Store
 class ForecastData(RatingData):
     @cached_property
     def counts(self) -> DataFrame:
-        return fc.genre_quarter_counts(self.half_clean, self.films)
+        """Genre x quarter counts: small, reused by every later step, so materialised once."""
+        shared_root(self.spark)
+        return fc.genre_quarter_counts(self.half_clean, self.films).checkpoint()
 
     @cached_property
     def grid(self) -> DataFrame:

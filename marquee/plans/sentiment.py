@@ -103,12 +103,12 @@ def fit_sentiment(spark: SparkSession, folder: str, refit: bool = False) -> Stor
     if store.is_complete() and not refit:
         return store
     d = TagData(spark, folder)
-    split = d.split.checkpoint()
+    split = d.split
     train = split.filter(F.col("split") == "train")
     test = split.filter(F.col("split") == "test")
     _, idf = tfidf.fit_words(train, KEY)
     vocab = store.write("vocabulary", CL.vocabulary_index(idf))
-    model = CL.fit(CL.doc_vectors(train, KEY, vocab))
+    model = CL.fit_documents(train, KEY, vocab)
     coef, intercept = CL.coefficient_table(model, spark)
     store.write("coefficients", coef)
     store.write_json("intercept", {"intercept": intercept, "classes": list(CL.CLASSES)})
