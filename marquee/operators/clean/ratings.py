@@ -52,8 +52,11 @@ def dedup_keep_last(ratings: DataFrame, keys=("user_id", "movie_id"), order: str
     """
     keys = list(keys)
     rest = [c for c in ratings.columns if c not in keys]
-    last = F.max_by(F.struct(*[F.col(c) for c in rest]), F.col(order)).alias("_last")
-    return ratings.groupBy(*keys).agg(last).select(*keys, *[F.col(f"_last.{c}").alias(c) for c in rest])
+    # One max_by per column: rows equal in ``order`` are identical, so the
+    # values come from one line, and columns no caller uses are pruned
+    # from the aggregation and from the scan.
+    lasts = [(F.max(F.col(c)) if c == order else F.max_by(F.col(c), F.col(order))).alias(c) for c in rest]
+    return ratings.groupBy(*keys).agg(*lasts).select(*keys, *rest)
 
 
 def clean_star_ratings(star: DataFrame, raters: DataFrame, films: DataFrame) -> DataFrame:
