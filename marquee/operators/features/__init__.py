@@ -115,35 +115,40 @@ def scaler_table(moments: DataFrame, columns=FEATURE_COLUMNS) -> DataFrame:
     return moments.select(F.inline(entries))
 
 
+def _standardize_with(wide: DataFrame, stats: dict, columns, id_col: str) -> DataFrame:
+    zs = []
+    for c in columns:
+        mean, sd = stats[c]
+        if sd is None or sd == 0 or mean is None:
+            zs.append(F.lit(0.0).alias(c))
+        else:
+            zs.append(((q(c).cast("double") - F.lit(float(mean))) / F.lit(float(sd))).alias(c))
+    return wide.select(id_col, *zs)
+
+
 def standardize_wide(wide: DataFrame, moments: DataFrame | None = None, columns=FEATURE_COLUMNS,
                      id_col: str = "user_id") -> DataFrame:
     """Z-scores with the population mean and deviation; a constant column gives 0.
 
-    The one-row moments table is joined to every row (a broadcast of one row).
+    The moments are one row (two numbers per feature, bounded by the feature
+    count); they are read once and applied as constants, so the row-wise
+    step is a plain projection.
     """
     if moments is None:
         moments = column_moments(wide, columns)
-    joined = wide.crossJoin(F.broadcast(moments))
-    zs = []
-    for i, c in enumerate(columns):
-        sd = F.col(f"_sd{i}")
-        zs.append(
-            F.when(sd.isNull() | (sd == 0), F.lit(0.0)).otherwise((q(c) - F.col(f"_mu{i}")) / sd).alias(c)
-        )
-    return joined.select(id_col, *zs)
+    row = moments.first()
+    stats = {c: (row[f"_mu{i}"], row[f"_sd{i}"]) for i, c in enumerate(columns)}
+    return _standardize_with(wide, stats, columns, id_col)
 
 
 def standardize_with_table(wide: DataFrame, scaler: DataFrame, columns=FEATURE_COLUMNS,
                            id_col: str = "user_id") -> DataFrame:
-    """Z-scores using a saved (feature, mean, std) scaler table."""
-    row = scaler.groupBy().agg(*[
-        F.first(F.when(F.col("feature") == c, F.col("mean")), ignorenulls=True).alias(f"_mu{i}")
-        for i, c in enumerate(columns)
-    ], *[
-        F.first(F.when(F.col("feature") == c, F.col("std")), ignorenulls=True).alias(f"_sd{i}")
-        for i, c in enumerate(columns)
-    ])
-    return standardize_wide(wide, row, columns, id_col)
+    """Z-scores using a saved (feature, mean, std) scaler table (one row per feature)."""
+    rows = {r["feature"]: (r["mean"], r["std"]) for r in scaler.collect()}
+    missing = [c for c in columns if c not in rows]
+    if missing:
+        raise KeyError(f"scaler lacks features: {missing}")
+    return _standardize_with(wide, rows, columns, id_col)
 
 
 def feature_baseline(wide: DataFrame, columns=FEATURE_COLUMNS) -> DataFrame:
@@ -191,18 +196,15 @@ def complete_profiles(profiles: DataFrame, baseline: DataFrame, columns=FEATURE_
     may be null) and an optional ``genre_means`` map from genre to a chosen
     mean rating.  Start from the baseline means, zero every occupation, then
     set the given age, gender, occupation and genre means; shares keep the
-    baseline.  The baseline is one row joined to every profile.
+    baseline.  The baseline (one mean per feature) is applied as constants.
     """
-    base = baseline.groupBy().agg(*[
-        F.first(F.when(F.col("feature") == c, F.col("mean")), ignorenulls=True).alias(f"_b{i}")
-        for i, c in enumerate(columns)
-    ])
+    means = {r["feature"]: r["mean"] for r in baseline.collect()}
     if "genre_means" not in profiles.columns:
         profiles = profiles.withColumn("genre_means", F.create_map().cast("map<string,double>"))
-    joined = profiles.crossJoin(F.broadcast(base))
+    joined = profiles
     out = []
-    for i, c in enumerate(columns):
-        b = F.col(f"_b{i}")
+    for c in columns:
+        b = F.lit(means.get(c)).cast("double")
         if c.startswith("rmean_"):
             v = F.coalesce(F.try_element_at(F.col("genre_means"), F.lit(c[len("rmean_"):])), b)
         elif c == "age_midpoint":

@@ -33,7 +33,8 @@ class FeatureData(RatingData):
 
     @cached_property
     def user_features(self) -> DataFrame:
-        return features.user_features(self.genre_counts, self.clean_raters)
+        """One row per featured user (users x 59 values), kept for the job's several passes."""
+        return features.user_features(self.genre_counts, self.clean_raters).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def moments(self) -> DataFrame:
