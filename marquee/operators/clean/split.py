@@ -39,7 +39,9 @@ def kth_smallest_key(df: DataFrame, key_cols, k: int, buckets: int = _BUCKETS):
             lo, hi = view.agg(F.min(c), F.max(c)).first()
             while lo < hi:
                 width = -(-(hi - lo + 1) // buckets)
-                b = F.floor((c - F.lit(lo)) / F.lit(width)).cast("long")
+                # decimal arithmetic: keys may span the whole signed 64-bit range
+                wide = c.cast("decimal(21,0)")
+                b = F.floor((wide - F.lit(lo).cast("decimal(21,0)")) / F.lit(width).cast("decimal(21,0)")).cast("long")
                 counts = sorted(
                     tuple(r) for r in view.filter(c.between(lo, hi)).groupBy(b.alias("b")).count().collect()
                 )

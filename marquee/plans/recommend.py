@@ -264,3 +264,18 @@ def fit_recommenders(spark: SparkSession, folder: str, refit: bool = False, exam
 
 def train_recommenders(spark: SparkSession, folder: str) -> DataFrame:
     return fit_recommenders(spark, folder).read("comparison")
+
+
+def recommend_for_users_with_profiles(spark: SparkSession, folder: str, model: str = "svd", n: int = 10,
+                                      requests: DataFrame | None = None) -> DataFrame:
+    """recommend_for_users plus the requester's profile (gender, age, occupation, top
+    genres) on rows with found = true; fallback rows carry a null profile."""
+    from marquee.operators import features
+    from marquee.plans.segment import FeatureData
+
+    answers = recommend_for_users(spark, folder, model, n, requests)
+    d = FeatureData(spark, folder)
+    profiles = features.user_profiles(d.clean_raters, d.user_features).select(
+        "user_id", F.struct("gender", "age", "occupation", "top_watched", "top_rated").alias("_p"))
+    return answers.join(profiles, "user_id", "left").withColumn(
+        "profile", F.when(F.col("found"), F.col("_p"))).drop("_p")

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what several jobs return.
 
 Each file is named for the result it computes and reads the raw tables as
 views under their own names.  The test suite runs them next to the Spark jobs.

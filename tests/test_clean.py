@@ -130,3 +130,12 @@ def test_seeded_sample_size_and_distinct(spark):
     s = clean.seeded_sample(ids, 20, seed=1).collect()
     assert len({r["user_id"] for r in s}) == 20
     assert len(clean.seeded_sample(ids, 500, seed=1).collect()) == 50
+
+
+def test_exact_cut_handles_signed_keys_across_the_whole_range(spark):
+    keys = [-(2**63) + 5, -7, 0, 3, 2**63 - 2, 2**62]
+    df = spark.createDataFrame([(k,) for k in keys], "k long")
+    ordered = sorted(keys)
+    for rank in (1, 3, 6):
+        (key,), below = clean.kth_smallest_key(df, ["k"], rank)
+        assert key == ordered[rank - 1] and below == rank - 1

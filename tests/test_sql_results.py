@@ -1,4 +1,4 @@
-"""Jobs with an exact result, compared with their reference SQL in DuckDB."""
+"""Jobs with an exact result, compared with their expected-result SQL run in DuckDB."""
 
 import os
 
