@@ -34,7 +34,7 @@ class SvdModel:
         return len(self.singular_values)
 
 
-def fit_svd(centred: DataFrame, k: int = 50, max_films: int = 8192) -> SvdModel:
+def fit_svd(centred: DataFrame, k: int = 50, max_films: int = 4096) -> SvdModel:
     """Exact truncated SVD factors of the centred matrix; k = min(k, min(users, films) - 1)."""
     dims = centred.agg(F.countDistinct("user_id").alias("u"), F.countDistinct("movie_id").alias("f")).first()
     n_users, n_films = dims["u"], dims["f"]
