@@ -92,33 +92,80 @@ def read_latest(spark: SparkSession, root: str, before_batch: int | None = None)
     return latest.select("user_id", "movie_id", "rating", "timestamp", "seq")
 
 
-def _batch_latest(batch: DataFrame) -> DataFrame:
-    valid = in_range(batch, *HALF_RANGE).select(*RATING_COLUMNS)
-    return dedup_keep_last(valid).select(
-        "user_id", "movie_id", "rating", utc_timestamp("timestamp").alias("timestamp"), "seq")
-
-
 def _write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(posixpath.join(_changes(root), f"batch_id={batch_id}"))
 
 
+_DELTA = (
+    "user_id long, movie_id long, rating float, timestamp long, seq long, sign int"
+)
+_STATE = "seq long, rating float, timestamp long"
+
+
+def _latest_line(key, batches, state):
+    """Keyed state: the valid line with the highest seq seen so far for one (user, film).
+
+    When a batch brings a line with a higher seq, emits -1 for the line it
+    replaces and +1 for the new one; otherwise emits nothing.
+    """
+    import pandas as pd
+
+    old = state.get if state.exists else None
+    best = old
+    for pdf in batches:
+        valid = pdf[pdf["rating"].notna() & (pdf["rating"] >= HALF_RANGE[0]) & (pdf["rating"] <= HALF_RANGE[1])]
+        if len(valid) == 0:
+            continue
+        top = valid.loc[valid["seq"].idxmax()]
+        if best is None or int(top["seq"]) > int(best[0]):
+            ts = None if pd.isna(top["timestamp"]) else int(top["timestamp"])
+            best = (int(top["seq"]), float(top["rating"]), ts)
+    if best is None or (old is not None and int(best[0]) == int(old[0])):
+        return
+    state.update(best)
+    rows = []
+    if old is not None:
+        rows.append((key[0], key[1], old[1], old[2], old[0], -1))
+    rows.append((key[0], key[1], best[1], best[2], best[0], 1))
+    yield pd.DataFrame(rows, columns=["user_id", "movie_id", "rating", "timestamp", "seq", "sign"]).astype(
+        {"timestamp": "Int64"})
+
+
+def _winner_deltas(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
+    """A stream of (line, sign) deltas: +1 for each new latest line per pair, -1 for the one it replaces.
+
+    The latest line per pair lives in Spark's state store (checkpointed with
+    the query), so each batch looks up only its own pairs.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    lines = _source(spark, source, "half_ratings", max_files).select(*RATING_COLUMNS)
+    return lines.groupBy("user_id", "movie_id").applyInPandasWithState(
+        _latest_line, _DELTA, _STATE, "append", GroupStateTimeout.NoTimeout)
+
+
 def stream_upsert_half_ratings(spark: SparkSession, source: str, root: str, checkpoint: str,
                                max_files: int | None = None, wait: bool = True) -> StreamingQuery:
     """Keep valid half-star lines and upsert the latest line per (user, film).
 
-    Each micro-batch is reduced to its latest valid line per pair and written
-    as the change set of its batch id; the table is the latest line per pair
-    over all change sets (``read_latest``), so a late line with a higher seq
-    wins whenever it arrives, and a replayed batch overwrites its own set.
+    A streaming aggregation keeps, per pair, the valid line with the highest
+    seq in Spark's state store (so a late line with a higher seq wins whenever
+    it arrives, and a repeated line changes nothing).  Each batch's updated
+    pairs are written as the change set of its batch id, overwriting that set
+    on a replay; ``read_latest`` gives the table.
     """
+    valid = in_range(_source(spark, source, "half_ratings", max_files), *HALF_RANGE)
+    latest = valid.groupBy("user_id", "movie_id").agg(
+        F.max_by(F.struct("rating", "timestamp", "seq"), "seq").alias("_l"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(_batch_latest(batch), root, batch_id)
+        rows = batch.select("user_id", "movie_id", F.col("_l.rating").alias("rating"),
+                            utc_timestamp(F.col("_l.timestamp")).alias("timestamp"), F.col("_l.seq").alias("seq"))
+        _write_batch(rows, root, batch_id)
 
     query = (
-        _source(spark, source, "half_ratings", max_files).writeStream
-        .option("checkpointLocation", checkpoint).foreachBatch(merge)
-        .trigger(availableNow=True).start()
+        latest.writeStream.option("checkpointLocation", checkpoint).outputMode("update")
+        .foreachBatch(merge).trigger(availableNow=True).start()
     )
     return _run(query, wait)
 
@@ -129,49 +176,36 @@ def compact(spark: SparkSession, root: str, target: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
-def _contributions(rows: DataFrame, genres: DataFrame, sign: int) -> DataFrame:
-    counted = rows.filter(F.col("timestamp").isNotNull())
-    return counted.join(genres, "movie_id").select(
-        "genre", quarter_end(utc_date("timestamp")).alias("period"),
-        F.lit(sign).cast("long").alias("dn"), (F.lit(float(sign)) * F.col("rating").cast("double")).alias("ds"))
-
-
 def stream_genre_quarter_counts(spark: SparkSession, source: str, films: DataFrame, root: str, checkpoint: str,
                                 max_files: int | None = None, wait: bool = True) -> StreamingQuery:
     """Maintain rating counts and sums per (genre, quarter) under corrections.
 
-    For every batch, each pair whose latest line changes retracts the
-    contribution of its previous line (from the batches before it) and adds
-    the new one; the per-batch deltas and the batch's upserts are written
-    under the batch id, so a replay replaces them.
+    The keyed state emits, for each pair whose latest line changes, a
+    retraction of the replaced line and the new line; each batch's deltas are
+    joined to the (static) film genres, summed per (genre, quarter) and
+    written under the batch id, so a replay replaces them.  Late lines count
+    in their own quarter; lines without a time never count.
     """
     genres = film_genres(films)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        new = _batch_latest(batch).persist()
-        prior = read_latest(spark, posixpath.join(root, "table"), before_batch=batch_id)
-        old = prior.join(new.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_semi")
-        joined = new.alias("n").join(old.alias("o"), ["user_id", "movie_id"], "left")
-        winners = joined.filter(F.col("o.seq").isNull() | (F.col("n.seq") > F.col("o.seq")))
-        added = winners.select("user_id", "movie_id", F.col("n.rating").alias("rating"),
-                               F.col("n.timestamp").alias("timestamp"), F.col("n.seq").alias("seq"))
-        removed = winners.filter(F.col("o.seq").isNotNull()).select(
-            "user_id", "movie_id", F.col("o.rating").alias("rating"), F.col("o.timestamp").alias("timestamp"))
-        _write_batch(added, posixpath.join(root, "table"), batch_id)
-        deltas = _contributions(added, genres, 1).unionByName(_contributions(removed, genres, -1))
+        rows = batch.select("user_id", "movie_id", "rating", utc_timestamp("timestamp").alias("timestamp"), "sign")
+        deltas = rows.filter(F.col("timestamp").isNotNull()).join(genres, "movie_id").select(
+            "genre", quarter_end(utc_date("timestamp")).alias("period"),
+            F.col("sign").cast("long").alias("dn"), (F.col("sign") * F.col("rating").cast("double")).alias("ds"))
         deltas.groupBy("genre", "period").agg(F.sum("dn").alias("dn"), F.sum("ds").alias("ds")).write.mode(
             "overwrite").parquet(posixpath.join(root, "counts", f"batch_id={batch_id}"))
-        new.unpersist()
 
     query = (
-        _source(spark, source, "half_ratings", max_files).writeStream
-        .option("checkpointLocation", checkpoint).foreachBatch(apply)
+        _winner_deltas(spark, source, max_files).writeStream
+        .option("checkpointLocation", checkpoint).outputMode("append").foreachBatch(apply)
         .trigger(availableNow=True).start()
     )
     return _run(query, wait)
 
 
 def read_genre_quarter_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and mean ratings per (genre, quarter): the sum of all batches' deltas."""
     deltas = spark.read.parquet(posixpath.join(root, "counts"))
     sums = deltas.groupBy("genre", "period").agg(F.sum("dn").alias("n_ratings"), F.sum("ds").alias("_s"))
     return sums.filter(F.col("n_ratings") > 0).select(
