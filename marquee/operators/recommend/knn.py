@@ -22,27 +22,29 @@ def knn_predict(pairs: DataFrame, edges: DataFrame, centred: DataFrame, users: D
                 films: DataFrame, mu: DataFrame) -> DataFrame:
     """Predictions for (user_id, movie_id) request rows; other columns are kept.
 
-    Request rows meet the film's neighbour edges (at most k per film), then
-    the user's centred cells on (user, neighbour).
+    Distinct request pairs meet the film's neighbour edges (at most k per
+    film), then the user's centred cells on (user, neighbour); the sums are
+    joined back by pair, so repeated requests get the same prediction.
     """
-    req = pairs.withColumn("_rid", F.monotonically_increasing_id())
+    req = pairs
     ev = centred.filter("evidence").select("user_id", F.col("movie_id").alias("neighbour_id"), "c")
     contrib = (
-        req.select("_rid", "user_id", "movie_id")
+        pairs.select("user_id", "movie_id").distinct()
         .join(edges, "movie_id")
         .join(ev, ["user_id", "neighbour_id"])
-        .groupBy("_rid").agg(F.sum(F.col("sim") * F.col("c")).alias("_num"), F.sum(F.abs("sim")).alias("_den"))
+        .groupBy("user_id", "movie_id")
+        .agg(F.sum(F.col("sim") * F.col("c")).alias("_num"), F.sum(F.abs("sim")).alias("_den"))
     )
     known_u = users.select("user_id", "m_u")
     known_i = films.select("movie_id", F.lit(True).alias("_ki"))
     out = (
-        req.join(contrib, "_rid", "left").join(known_u, "user_id", "left").join(known_i, "movie_id", "left")
+        req.join(contrib, ["user_id", "movie_id"], "left").join(known_u, "user_id", "left").join(known_i, "movie_id", "left")
         .crossJoin(F.broadcast(mu))
     )
     offset = F.when(F.col("_den") > 0, F.col("_num") / F.col("_den")).otherwise(F.lit(0.0))
     pred = F.when(F.col("m_u").isNull() | F.col("_ki").isNull(), F.col("mu")).otherwise(
         clip(F.col("m_u") + F.coalesce(offset, F.lit(0.0))))
-    return out.withColumn("prediction", pred).drop("_rid", "_num", "_den", "m_u", "_ki", "mu")
+    return out.withColumn("prediction", pred).drop("_num", "_den", "m_u", "_ki", "mu")
 
 
 def film_order(films: DataFrame) -> DataFrame:
