@@ -45,10 +45,27 @@ class FeatureData(RatingData):
         return features.standardize_wide(self.user_features, self.moments)
 
 
+def input_fingerprint(spark: SparkSession, folder: str) -> str:
+    """A key for the state of a table folder: its files' names, sizes and modification times,
+    plus the library version, so saved outputs are reused only for the same inputs and code."""
+    from marquee import __version__
+
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    entries = []
+    if fs.exists(root):
+        it = fs.listFiles(root, True)
+        while it.hasNext():
+            st = it.next()
+            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    digest = hashlib.sha1("\n".join([folder.rstrip("/"), __version__, *sorted(entries)]).encode())
+    return digest.hexdigest()[:20]
+
+
 def model_store(spark: SparkSession, folder: str, job: str) -> Store:
-    """The store where ``job`` keeps its outputs for the tables of ``folder``."""
-    key = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:16]
-    return Store(spark, posixpath.join(shared_root(spark), "marquee", job, key))
+    """The store where ``job`` keeps its outputs for the current tables of ``folder``."""
+    return Store(spark, posixpath.join(shared_root(spark), "marquee", job, input_fingerprint(spark, folder)))
 
 
 def user_genre_stats(spark: SparkSession, folder: str) -> DataFrame:
