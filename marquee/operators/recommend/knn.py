@@ -53,18 +53,18 @@ def film_order(films: DataFrame) -> DataFrame:
     The numbering is a range-partitioned sort plus per-partition offsets, so
     no single task sees all films.
     """
-    tagged = films.select("movie_id").orderBy("movie_id").select(
-        "movie_id", F.spark_partition_id().alias("_p"), F.monotonically_increasing_id().alias("_id"))
-    tagged = tagged.persist()
-    sizes = tagged.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select("_p", (F.sum("_n").over(Window.orderBy("_p")) - F.col("_n")).alias("_off"))
-    first = tagged.groupBy("_p").agg(F.min("_id").alias("_id0"))
-    return tagged.join(F.broadcast(offsets), "_p").join(F.broadcast(first), "_p").select(
+    from marquee.operators.clean.split import materialize
+
+    tagged = materialize(films.select("movie_id").orderBy("movie_id").select(
+        "movie_id", F.spark_partition_id().alias("_p"), F.monotonically_increasing_id().alias("_id")))
+    parts = tagged.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_id0"))
+    offsets = parts.select("_p", "_id0", (F.sum("_n").over(Window.orderBy("_p")) - F.col("_n")).alias("_off"))
+    return tagged.join(F.broadcast(offsets), "_p").select(
         "movie_id", (F.col("_off") + F.col("_id") - F.col("_id0") + 1).alias("pos"))
 
 
 def knn_top_n(centred: DataFrame, edges: DataFrame, users: DataFrame, films: DataFrame, n: int = 10,
-              digits: int = 9) -> DataFrame:
+              digits: int = 9, order: DataFrame | None = None) -> DataFrame:
     """Each known user's n best unseen films by unclipped score.
 
     Candidates with evidence come from the user's cells through reversed
@@ -86,7 +86,8 @@ def knn_top_n(centred: DataFrame, edges: DataFrame, users: DataFrame, films: Dat
     m_u = users.select("user_id", "m_u").join(eligible, "user_id", "left_semi")
     with_evidence = scored.join(m_u, "user_id").select("user_id", "movie_id", (F.col("m_u") + F.col("_off")).alias("score"))
 
-    order = film_order(films)
+    if order is None:
+        order = film_order(films)
     excluded = rated.unionByName(scored.select("user_id", "movie_id")).join(order, "movie_id")
     n_excl = excluded.groupBy("user_id").agg(F.count(F.lit(1)).alias("_x"))
     slots = m_u.join(n_excl, "user_id", "left").select(

@@ -73,6 +73,11 @@ class RecData(RatingData):
     def edges(self, mode: str, k: int = 30) -> DataFrame:
         return S.item_neighbours(self.similarity(mode), self.films_known, k)
 
+    @cached_property
+    def film_positions(self) -> DataFrame:
+        """Known films numbered by id, shared by the neighbour lists of both modes."""
+        return K.film_order(self.films_known)
+
     @cached_property
     def svd(self) -> V.SvdModel:
         return V.fit_svd(self.centred)
@@ -99,7 +104,8 @@ class RecData(RatingData):
         mode = MODES.get(model)
         if mode is None:
             raise ValueError(f"unknown model {model!r}")
-        return K.knn_top_n(self.centred, self.edges(mode), self.users, self.films_known, n)
+        return K.knn_top_n(self.centred, self.edges(mode), self.users, self.films_known, n,
+                           order=self.film_positions)
 
     def titled(self, model: str, n: int = 10) -> DataFrame:
         lists = self.top_n(model, n)
