@@ -69,3 +69,15 @@ def test_tag_stream_appends_each_row_once(spark, data_root):
     st.stream_clean_tags(spark, landing, table, ck, max_files=1)
     st.stream_clean_tags(spark, landing, table, ck, max_files=1)
     assert bag(spark.read.parquet(table).collect()) == bag(clean.clean_film_tags(tags).collect())
+
+
+def test_compaction_keeps_the_upserted_table(spark, data_root):
+    folder = _odd(data_root)
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table, ck = os.path.join(work, "table"), os.path.join(work, "ck")
+    st.stream_upsert_half_ratings(spark, os.path.join(folder, "half_ratings.parquet"), table, ck)
+    before = bag(st.read_latest(spark, table).collect())
+    snapshot = st.compact(spark, table, os.path.join(work, "snapshot"))
+    assert bag(snapshot.collect()) == before
+    half = read_table(spark, folder, "half_ratings")
+    assert before == bag(clean.clean_half_ratings(half).collect())
