@@ -43,3 +43,20 @@ def test_planted_outliers_rank_first(spark):
     s = scores.agg(F.min("anomaly_score").alias("lo"), F.max("anomaly_score").alias("hi")).first()
     assert -1 <= s["lo"] and s["hi"] < 0
     assert nodes.groupBy("tree").agg(F.max("depth").alias("d")).agg(F.max("d")).first()[0] <= 7
+
+
+def test_mutual_info_ranks_informative_feature_first(spark):
+    from marquee.operators.diagnostics import digamma, mutual_info
+
+    rng = np.random.default_rng(2)
+    labels = rng.integers(0, 3, size=300)
+    signal = labels * 2.0 + rng.normal(scale=0.3, size=300)
+    noise = rng.normal(size=300)
+    wide = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(zip(signal, noise))],
+                                 "user_id long, sig double, noise double")
+    lab = spark.createDataFrame([(i, int(c)) for i, c in enumerate(labels)], "user_id long, cluster_id int")
+    rows = mutual_info(wide, lab, columns=("sig", "noise")).collect()
+    got = {r["feature"]: r["mutual_info"] for r in rows}
+    assert rows[0]["feature"] == "sig" and got["sig"] > 0.8 and got["noise"] < 0.1
+    (d,) = spark.range(1).select(digamma(F.lit(1.0)).alias("a"), digamma(F.lit(10.0)).alias("b")).collect()
+    assert abs(d["a"] + 0.5772156649) < 1e-9 and abs(d["b"] - 2.2517525891) < 1e-9
