@@ -55,3 +55,17 @@ def test_time_split_is_disjoint_complete_and_ordered(spark, data_root):
     test = [r for r in rows if r["split"] == "test"]
     assert len(train) == int(len(rows) * 0.8) and len(train) + len(test) == len(rows)
     assert max((r["timestamp"], r["seq"]) for r in train) < min((r["timestamp"], r["seq"]) for r in test)
+
+
+def test_approximate_top_films_within_bounds(spark, data_root):
+    from marquee.operators.recommend import popular
+
+    d = RatingData(spark, os.path.join(data_root, "sf0.1"))
+    exact = {r["movie_id"]: r["n"] for r in d.half_clean.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n")).collect()}
+    tenth = sorted(exact.values(), reverse=True)[9]
+    rows = popular.popular_top_n_approx(d.half_clean, 10).collect()
+    got = {r["movie_id"]: r["n_ratings_est"] for r in rows}
+    assert [r["rank"] for r in rows] == list(range(1, 11))
+    assert all(abs(est - exact[m]) <= 0.01 * exact[m] for m, est in got.items())
+    assert {m for m, n in exact.items() if n > 1.02 * tenth} <= set(got)
+    assert not {m for m, n in exact.items() if n < 0.98 * tenth} & set(got)
