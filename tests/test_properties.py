@@ -69,3 +69,28 @@ def test_approximate_top_films_within_bounds(spark, data_root):
     assert all(abs(est - exact[m]) <= 0.01 * exact[m] for m, est in got.items())
     assert {m for m, n in exact.items() if n > 1.02 * tenth} <= set(got)
     assert not {m for m, n in exact.items() if n < 0.98 * tenth} & set(got)
+
+
+def test_unknown_users_get_the_popular_list(spark, data_root):
+    from marquee.plans import prepare
+
+    folder = os.path.join(data_root, "sf0.01")
+    answers = recommend.recommend_for_users(spark, folder)
+    popular = [(r["rank"], r["movie_id"]) for r in prepare.popular_films(spark, folder).orderBy("rank").collect()]
+    d = recommend.RecData(spark, folder)
+    known = {r["user_id"] for r in d.users.select("user_id").collect()}
+    rows = answers.collect()
+    by_user = {}
+    for r in rows:
+        by_user.setdefault(r["user_id"], []).append(r)
+    requests = {r["user_id"] for r in d.raters.select("user_id").union(d.star.select("user_id")).distinct().collect()}
+    assert set(by_user) == requests
+    for uid, rs in by_user.items():
+        found = {r["found"] for r in rs}
+        assert len(found) == 1
+        if uid not in known:
+            assert found == {False}
+        if found == {False}:
+            assert sorted((r["rank"], r["movie_id"]) for r in rs) == popular
+        else:
+            assert len(rs) <= 10
