@@ -139,3 +139,20 @@ def test_exact_cut_handles_signed_keys_across_the_whole_range(spark):
     for rank in (1, 3, 6):
         (key,), below = clean.kth_smallest_key(df, ["k"], rank)
         assert key == ordered[rank - 1] and below == rank - 1
+
+
+def test_cleaning_audit_counts_each_step(spark):
+    star = spark.createDataFrame(
+        [(1, 1, 4, 10, 1), (1, 1, 4, 10, 1), (1, 1, 9, 20, 2), (2, 1, 3, 10, 3), (1, 7, 5, 10, 4), (1, 2, 0, 10, 5)],
+        "user_id bigint, movie_id bigint, rating tinyint, timestamp bigint, seq bigint")
+    raters = spark.createDataFrame([(1, "F", 1, 1, "12345")], "user_id bigint, gender string, age_code tinyint, occupation_code tinyint, zip string")
+    films = spark.createDataFrame([(1, "A (2000)", "Drama"), (2, "B", "")], "movie_id bigint, title string, genres string")
+    half = spark.createDataFrame([(5, 1, 4.5, 1, 1), (5, 1, 6.0, 2, 2), (5, 2, None, 3, 3)],
+                                 "user_id bigint, movie_id bigint, rating float, timestamp bigint, seq bigint")
+    tags = spark.createDataFrame([(5, 1, " x ", 1), (5, 1, "  ", 1)], "user_id bigint, movie_id bigint, tag string, timestamp bigint")
+    rows = {r["dataset"]: r for r in clean.cleaning_audit(star, raters, films, half, tags).collect()}
+    s = rows["star"]
+    assert (s["rows_in"], s["rows_after_rating_filter"], s["rows_after_referential_filter"], s["rows_out"]) == (6, 4, 2, 1)
+    assert s["dropped_bad_rating"] == 2 and s["dropped_orphans"] == 2
+    assert (rows["half"]["rows_in"], rows["half"]["rows_out"]) == (3, 1) and rows["half"]["dropped_orphans"] is None
+    assert (rows["tags"]["rows_in"], rows["tags"]["rows_out"]) == (2, 1)
