@@ -13,5 +13,5 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     Later steps then neither repeat its work nor depend on an executor's disk.
     """
     path = fresh_dir(df.sparkSession, "corpus", name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
