@@ -237,6 +237,7 @@ def round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encoded(docs: DataFrame, spec: str) -> DataFrame:
-    """Documents with their token ids: the columns they came with, then ids and n_tokens."""
+    """Documents with token_ids and token_count after the columns they came with, replacing any of those names."""
+    docs = docs.drop("token_ids", "token_count")
     packed = docs.select(F.struct(*docs.columns).alias("doc_id"), "text")
     return encode_and_decode(packed, spec).select("doc_id.*", F.col("ids").alias("token_ids"), F.col("n_tokens").alias("token_count"))

@@ -279,4 +279,5 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     key = F.xxhash64("text")
     leaks = find_leaks(docs.select(F.struct("doc_id", key.alias("key")).alias("doc_id"), "text"), benchmark)
     leaks = leaks.select(F.col("doc_id.doc_id").alias("_id"), F.col("doc_id.key").alias("_key")).distinct()
-    return docs.withColumn("_text", key).join(leaks, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_key")), "left_anti").select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), key.alias("key"))
+    return rows.join(leaks, F.col("id").eqNullSafe(F.col("_id")) & (F.col("key") == F.col("_key")), "left_anti").select("row.*")

@@ -193,7 +193,7 @@ def drop_near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     Rows repeated with the same id and text count as copies too.
     """
     kept = near_copies(docs, percent).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
-    same_row = Window.partitionBy("_hash", "doc_id").orderBy(F.lit(0))
-    return (docs.withColumn("_hash", F.xxhash64("text"))
-            .join(kept, F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("_key")), "left_semi")
-            .withColumn("_copy", F.row_number().over(same_row)).where("_copy = 1").select(*docs.columns))
+    same_row = Window.partitionBy("key", "id").orderBy(F.lit(0))
+    return (docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("key"))
+            .join(kept, F.col("id").eqNullSafe(F.col("_id")) & (F.col("key") == F.col("_key")), "left_semi")
+            .withColumn("copy", F.row_number().over(same_row)).where("copy = 1").select("row.*"))

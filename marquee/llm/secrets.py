@@ -165,12 +165,13 @@ def remove_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, mark: str =
 
     ``n_chars``, if there is one, follows the new text; null texts become empty.
     """
-    rows = _tried(docs, rules)
+    rows = _tried(docs.select(F.struct("*").alias("row"), "text"), rules)
     for rule in rules:
         between, matches, tried = _verified(rule, F.col("text"))
         glue = lambda i: F.coalesce(F.get(matches, i), F.lit(""))
         joined = F.array_join(F.transform(between, lambda part, i: F.concat(part, F.when(_long_enough(rule, glue(i)), F.lit(mark)).otherwise(glue(i)))), "")
         rows = rows.withColumn("text", F.when(tried & F.col("text").rlike(rule.pattern), joined).otherwise(F.col("text")))
+    row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return rows.select(*docs.columns)
+        row = row.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return rows.select(row.alias("row")).select("row.*")

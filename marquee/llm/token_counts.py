@@ -89,7 +89,10 @@ class Counter:
         return total
 
 
-_counter_of = lru_cache(1)(Counter)
+@lru_cache(1)
+def counter_of(vocabulary: tuple[tuple[str, float], ...]) -> Counter:
+    """One counter for all tasks that a Python worker runs."""
+    return Counter(vocabulary)
 
 
 def count_tokens(docs: DataFrame, vocabulary: tuple[tuple[str, float], ...]) -> DataFrame:
@@ -97,7 +100,7 @@ def count_tokens(docs: DataFrame, vocabulary: tuple[tuple[str, float], ...]) ->
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = _counter_of(shared.value)
+        counter = counter_of(shared.value)
         for batch in chunks(batches):
             yield pa.record_batch([batch.column("doc_id"), pa.array([counter.count(t or "") for t in batch.column("text").to_pylist()], pa.int64())], ["doc_id", "n_tokens"])
 
