@@ -9,7 +9,8 @@ the line number of a rating in its source file and defines file order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SCHEMAS: dict[str, T.StructType] = {
@@ -75,20 +76,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_with_row_key(spark: SparkSession, folder: str, name: str, key: str = "row_key") -> DataFrame:
-    """Read a table and attach a stable per-row identity taken at the scan.
+    """Read a table and attach a per-row identity that follows from its content.
 
-    The key combines a hash of the file path with the row's position in that
-    file, so it does not depend on partitioning or on execution order, and a
-    recomputed partition after an executor loss yields the same keys.  Rows
-    that are equal in every column still get different keys.
+    The key hashes the row's values and a number among rows equal in every
+    column.  So copied or repartitioned files give the same keys, and equal
+    rows still get different ones.
     """
-    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
-    from pyspark.sql import functions as F
+    return with_content_key(read_table(spark, folder, name), key)
 
-    return df.withColumn(
-        key,
-        F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index")),
-    )
+
+def with_content_key(df: DataFrame, key: str = "row_key") -> DataFrame:
+    """Add ``key``, a hash of all columns and of the copy number among equal rows."""
+    copy = F.row_number().over(Window.partitionBy(*df.columns).orderBy(F.lit(0)))
+    # a hash skips nulls, so where they stand counts too
+    return df.withColumn(key, F.xxhash64(*df.columns, *(F.col(c).isNull() for c in df.columns), copy))
 
 
 class Tables:

@@ -109,14 +109,16 @@ def read_film_catalog(spark: SparkSession, films: str) -> DataFrame:
     )
 
 
-def genome_row_count(spark: SparkSession, scores: str) -> DataFrame:
-    """Parse every field of the relevance file with its type and count the rows.
+def count_parsed(df: DataFrame) -> DataFrame:
+    """One row, n_rows, for which every field of every row has to be parsed.
 
-    Aggregating every column forces each field to be parsed, so a bad value
-    fails the job instead of being skipped by a bare count.
+    The count is summed over the halves of a hash of all fields.  A plain count,
+    or columns that nobody reads, would leave the fields unparsed.
     """
-    df = _csv(spark, scores, "movieId bigint, tagId bigint, relevance float")
-    return df.agg(
-        F.count(F.lit(1)).alias("n_rows"), F.max("movieId").alias("_m"), F.max("tagId").alias("_t"),
-        F.max("relevance").alias("_r"),
-    ).select(F.col("n_rows").cast("bigint"))
+    odd = F.pmod(F.xxhash64(*df.columns), F.lit(2))
+    return df.agg((F.coalesce(F.sum(odd), F.lit(0)) + F.coalesce(F.sum(1 - odd), F.lit(0))).cast("bigint").alias("n_rows"))
+
+
+def genome_row_count(spark: SparkSession, scores: str) -> DataFrame:
+    """Count the rows of the relevance file; a field that doesn't parse fails the job."""
+    return count_parsed(_csv(spark, scores, "movieId bigint, tagId bigint, relevance float"))
