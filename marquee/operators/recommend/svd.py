@@ -1,11 +1,9 @@
 """Truncated SVD of the user-centred rating matrix (missing cells are 0).
 
 C is users x films with c_ui = r_ui - m_u on rated cells.  Its right
-singular vectors and values come from the film Gram matrix C'C, whose
-entries are the co-rater products computed by blocks in Spark; only the
-films x films Gram matrix (checked against ``max_films``) is decomposed on
-the driver.  User factors P = C V S^-1/2 are computed per user on the
-executors, and film factors are Q = V S^1/2, so that P Q' is the best
+singular vectors and values are found by multiplying blocks of film vectors
+by C'C on the executors.  User factors P = C V S^-1/2 are computed per user on
+the executors, and film factors are Q = V S^1/2, so that P Q' is the best
 rank-k approximation of C.
 """
 
@@ -15,12 +13,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.operators.recommend.knn import clip
-from marquee.operators.recommend.similarity import column_products
 
 
 @dataclass
@@ -34,27 +32,95 @@ class SvdModel:
         return len(self.singular_values)
 
 
-def fit_svd(centred: DataFrame, k: int = 50, max_films: int = 4096) -> SvdModel:
-    """Exact truncated SVD factors of the centred matrix; k = min(k, min(users, films) - 1)."""
-    dims = centred.agg(F.countDistinct("user_id").alias("u"), F.countDistinct("movie_id").alias("f")).first()
-    n_users, n_films = dims["u"], dims["f"]
-    if n_films > max_films:
-        raise ValueError(f"{n_films} films exceed the dense Gram bound of {max_films}")
+#: Extra vectors in a block, beyond the factors asked for; they speed up convergence.
+EXTRA = 10
+#: Relative change of the singular values at which they count as settled.
+SETTLED = 1e-10
+_PARTS = 16
+
+
+def _gram_product(cells: DataFrame, film_ids: np.ndarray, block: np.ndarray) -> np.ndarray:
+    """C'(C block): summed over the users of each task, then over tasks by range of films."""
+    shared = cells.sparkSession.sparkContext.broadcast((film_ids, block))
+    edges = np.linspace(0, len(film_ids), _PARTS + 1).astype(int)
+
+    def multiply(batches):
+        ids, x = shared.value
+        total, held = np.zeros(x.shape), None
+
+        def add(pdf):
+            film, c = np.searchsorted(ids, pdf["movie_id"].to_numpy()), pdf["c"].to_numpy(dtype=float)[:, None]
+            user = pdf["user_id"].to_numpy()
+            starts = np.flatnonzero(np.r_[True, user[1:] != user[:-1]])
+            per_user = np.add.reduceat(c * x[film], starts, axis=0)
+            back = c * np.repeat(per_user, np.diff(np.r_[starts, len(user)]), axis=0)
+            order = np.argsort(film, kind="stable")
+            first = np.flatnonzero(np.r_[True, np.diff(film[order]) > 0])
+            total[film[order[first]]] += np.add.reduceat(back[order], first, axis=0)
+
+        for pdf in batches:  # sorted by user; the last user of a batch may go on in the next
+            pdf = pdf if held is None else pd.concat([held, pdf], ignore_index=True)
+            if len(pdf):
+                last = (pdf["user_id"] == pdf["user_id"].iloc[-1]).to_numpy()
+                held = pdf[last]
+                if not last.all():
+                    add(pdf[~last])
+        if held is not None and len(held):
+            add(held)
+        yield pd.DataFrame({"part": range(_PARTS), "sums": [total[i:j].tobytes() for i, j in zip(edges, edges[1:])]})
+
+    def merge(batches):
+        total = {}
+        for pdf in batches:
+            for part, sums in zip(pdf["part"], pdf["sums"]):
+                total[part] = total.get(part, 0) + np.frombuffer(sums)
+        yield pd.DataFrame({"part": list(total), "sums": [t.tobytes() for t in total.values()]})
+
+    kind = "part int, sums binary"
+    rows = cells.mapInPandas(multiply, kind).repartition(_PARTS, "part").mapInPandas(merge, kind).orderBy("part").collect()
+    return np.concatenate([np.frombuffer(r["sums"]) for r in rows]).reshape(block.shape)
+
+
+def fit_svd(centred: DataFrame, k: int = 50) -> SvdModel:
+    """Truncated SVD factors of the centred matrix; k = min(k, min(users, films) - 1).
+
+    Block Krylov iteration: each pass multiplies a block of film vectors by C'C
+    on the executors and adds the result to the basis, until the k leading
+    singular values settle or the basis spans all films.  The driver holds
+    the basis, films x (passes x block).
+    """
+    n_users = centred.select("user_id").distinct().count()
+    film_ids = np.sort(centred.select("movie_id").distinct().toPandas()["movie_id"].to_numpy(dtype=np.int64))
+    n_films = len(film_ids)
     k = max(0, min(k, min(n_users, n_films) - 1))
-    film_ids = np.array(sorted(r["movie_id"] for r in centred.select("movie_id").distinct().collect()), dtype=np.int64)
-    index = {int(f): i for i, f in enumerate(film_ids)}
-    gram = np.zeros((n_films, n_films))
-    off = column_products(centred, "c").select("movie_id", "neighbour_id", "dot").toArrow()
-    ii = np.array([index[f] for f in off.column("movie_id").to_pylist()], dtype=np.int64)
-    jj = np.array([index[f] for f in off.column("neighbour_id").to_pylist()], dtype=np.int64)
-    gram[ii, jj] = np.asarray(off.column("dot").to_pylist(), dtype=float)
-    diag = centred.groupBy("movie_id").agg(F.sum(F.col("c") * F.col("c")).alias("d")).toArrow()
-    di = np.array([index[f] for f in diag.column("movie_id").to_pylist()], dtype=np.int64)
-    gram[di, di] = np.asarray(diag.column("d").to_pylist(), dtype=float)
-    evals, evecs = np.linalg.eigh(gram)
-    order = np.argsort(evals)[::-1][:k]
-    s = np.sqrt(np.maximum(evals[order], 0.0))
-    return SvdModel(s, film_ids, evecs[:, order])
+    if k == 0:
+        return SvdModel(np.zeros(0), film_ids, np.zeros((n_films, 0)))
+    cells = centred.select("user_id", "movie_id", "c").repartition("user_id").sortWithinPartitions("user_id").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        start = np.random.default_rng(42).standard_normal((n_films, min(n_films, k + EXTRA)))
+        block, before = np.linalg.qr(start)[0], None
+        basis, image = np.zeros((n_films, 0)), np.zeros((n_films, 0))
+        while True:
+            product = _gram_product(cells, film_ids, block)
+            basis, image = np.hstack([basis, block]), np.hstack([image, product])
+            core = basis.T @ image
+            values, vectors = np.linalg.eigh((core + core.T) / 2)
+            top = np.argsort(values)[::-1][:k]
+            s = np.sqrt(np.maximum(values[top], 0.0))
+            room = n_films - basis.shape[1]
+            if room == 0 or before is not None and np.abs(s - before).max() <= SETTLED * s[0]:
+                return SvdModel(s, film_ids, basis @ vectors[:, top])
+            before = s
+            for _ in range(2):  # twice, for orthogonality to rounding
+                product = product - basis @ (basis.T @ product)
+            u, size, _ = np.linalg.svd(product, full_matrices=False)
+            block = u[:, size > 1e-12 * max(values.max(), 1e-300)][:, :room]
+            if block.shape[1] == 0:  # the basis holds all that C'C can reach
+                return SvdModel(s, film_ids, basis @ vectors[:, top])
+            for _ in range(2):
+                block = np.linalg.qr(block - basis @ (basis.T @ block))[0]
+    finally:
+        cells.unpersist()
 
 
 def singular_values(spark: SparkSession, model: SvdModel) -> DataFrame:

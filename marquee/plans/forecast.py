@@ -152,7 +152,7 @@ def predict_saved(spark: SparkSession, store: Store, rows: DataFrame) -> DataFra
 
 
 def forecast_model_selection(spark: SparkSession, folder: str) -> DataFrame:
-    return fit_forecast(spark, folder).read("model_comparison")
+    return fit_forecast(spark, folder, refit=True).read("model_comparison")
 
 
 def forecast_next_quarter(spark: SparkSession, folder: str, genres=None) -> DataFrame:
@@ -169,7 +169,7 @@ def forecast_next_quarter(spark: SparkSession, folder: str, genres=None) -> Data
 
 def forecast_genre_popularity(spark: SparkSession, folder: str) -> DataFrame:
     """The whole forecasting batch; returns one forecast per genre."""
-    return fit_forecast(spark, folder).read("forecast")
+    return fit_forecast(spark, folder, refit=True).read("forecast")
 
 
 def top_genre_series(spark: SparkSession, folder: str, n: int = 8) -> DataFrame:

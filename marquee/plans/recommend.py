@@ -115,15 +115,31 @@ class RecData(RatingData):
 
 
 def interactions(spark: SparkSession, folder: str) -> DataFrame:
-    return RecData(spark, folder).cells
+    """Train cells; the known user and film ids are saved beside them."""
+    cells = RecData(spark, folder).cells
+    store = model_store(spark, folder, "interactions")
+    store.write("known_users", C.known_users(cells))
+    store.write("known_films", C.known_films(cells))
+    return cells
 
 
 def rating_biases(spark: SparkSession, folder: str) -> DataFrame:
     return C.rating_biases(RecData(spark, folder).cells)
 
 
+def _save_svd(store: Store, d: RecData) -> DataFrame:
+    """Save the means and factors that scoring needs; returns the singular values."""
+    store.write("user_means", d.users.select("user_id", "m_u"))
+    store.write("film_means", d.films_known.select("movie_id", "m_i"))
+    store.write("global_mean", d.mu)
+    store.write("svd_user_factors", d.p)
+    store.write("svd_film_factors", d.q)
+    return store.write("svd_singular_values", V.singular_values(d.spark, d.svd))
+
+
 def svd_fit(spark: SparkSession, folder: str) -> DataFrame:
-    return V.singular_values(spark, RecData(spark, folder).svd)
+    """Singular values of a new fit, whose factors and means are saved."""
+    return _save_svd(model_store(spark, folder, "svd_fit"), RecData(spark, folder))
 
 
 def svd_predict(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,7 +188,7 @@ def recommend_with_titles(spark: SparkSession, folder: str, models=MODELS) -> Da
     for m in models:
         part = d.titled(m)
         out = part if out is None else out.unionByName(part)
-    return out
+    return out if out is None else model_store(spark, folder, "recommend_with_titles").write("top_lists", out)
 
 
 def known_users(spark: SparkSession, folder: str, n: int = 8) -> DataFrame:
@@ -239,12 +255,7 @@ def fit_recommenders(spark: SparkSession, folder: str, refit: bool = False, exam
     if store.is_complete() and not refit:
         return store
     d = RecData(spark, folder)
-    store.write("user_means", d.users.select("user_id", "m_u"))
-    store.write("film_means", d.films_known.select("movie_id", "m_i"))
-    store.write("global_mean", d.mu)
-    store.write("svd_user_factors", d.p)
-    store.write("svd_film_factors", d.q)
-    store.write("svd_singular_values", V.singular_values(spark, d.svd))
+    _save_svd(store, d)
     for m, mode in MODES.items():
         store.write(f"{m}_edges", d.edges(mode))
     pairs = d.test.select("user_id", "movie_id", "rating")
@@ -269,7 +280,7 @@ def fit_recommenders(spark: SparkSession, folder: str, refit: bool = False, exam
 
 
 def train_recommenders(spark: SparkSession, folder: str) -> DataFrame:
-    return fit_recommenders(spark, folder).read("comparison")
+    return fit_recommenders(spark, folder, refit=True).read("comparison")
 
 
 def recommend_for_users_with_profiles(spark: SparkSession, folder: str, model: str = "svd", n: int = 10,

@@ -143,7 +143,7 @@ def fit_segments(spark: SparkSession, folder: str, ks=K_VALUES, restarts: int =
 
 
 def k_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    return fit_segments(spark, folder).read("k_sweep")
+    return fit_segments(spark, folder, refit=True).read("k_sweep")
 
 
 def pick_best_k(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,12 +152,12 @@ def pick_best_k(spark: SparkSession, folder: str) -> DataFrame:
 
 def kmeans_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Assignments of the k-means model at the chosen k (best of 10 restarts)."""
-    return fit_segments(spark, folder).read("assignments")
+    return fit_segments(spark, folder, refit=True).read("assignments")
 
 
 def segment_users(spark: SparkSession, folder: str) -> DataFrame:
     """The segmentation job; returns every featured user's cluster."""
-    return fit_segments(spark, folder).read("assignments")
+    return fit_segments(spark, folder, refit=True).read("assignments")
 
 
 def cluster_profiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,7 +209,7 @@ def fit_outliers(spark: SparkSession, folder: str, refit: bool = False) -> Store
 
 
 def isolation_outlier_scores(spark: SparkSession, folder: str) -> DataFrame:
-    return fit_outliers(spark, folder).read("outliers")
+    return fit_outliers(spark, folder, refit=True).read("outliers")
 
 
 def outlier_flags(spark: SparkSession, folder: str) -> DataFrame:

@@ -123,7 +123,7 @@ def fit_sentiment(spark: SparkSession, folder: str, refit: bool = False) -> Stor
 
 
 def sentiment_classifier_train(spark: SparkSession, folder: str) -> DataFrame:
-    return fit_sentiment(spark, folder).read("test_predictions")
+    return fit_sentiment(spark, folder, refit=True).read("test_predictions")
 
 
 def classification_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,7 +131,7 @@ def classification_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def train_tag_sentiment(spark: SparkSession, folder: str) -> DataFrame:
-    return fit_sentiment(spark, folder).read("report")
+    return fit_sentiment(spark, folder, refit=True).read("report")
 
 
 def score_texts(texts: DataFrame, store: Store, key: str = KEY) -> DataFrame:

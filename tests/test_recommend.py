@@ -101,3 +101,17 @@ def test_svd_matches_numpy(spark):
     for a, u in enumerate(us):
         for b, f in enumerate(fs):
             assert abs(p[u] @ q[f] - approx[a, b]) < 1e-8
+
+
+def test_svd_of_more_films_than_a_dense_matrix_would_take(spark):
+    rng = np.random.default_rng(5)
+    cells = {(int(u), int(f)): float(c) for u, f, c in zip(rng.integers(0, 60, 9000), rng.integers(0, 6000, 9000), rng.standard_normal(9000))}
+    df = spark.createDataFrame([(u, f, c) for (u, f), c in cells.items()], "user_id long, movie_id long, c double")
+    model = V.fit_svd(df, k=12)
+    dense = np.zeros((60, 6000))
+    for (u, f), c in cells.items():
+        dense[u, f] = c
+    u, s, vt = np.linalg.svd(dense, full_matrices=False)
+    assert np.allclose(model.singular_values, s[:12], atol=1e-8)
+    best = dense[:, model.film_ids] @ model.v @ model.v.T
+    assert np.allclose(best, (u[:, :12] * s[:12]) @ vt[:12][:, model.film_ids], atol=1e-4)
