@@ -1,124 +1,178 @@
 """Truncated SVD of the user-centred rating matrix (missing cells are 0).
 
-C is users x films with c_ui = r_ui - m_u on rated cells.  Its right
-singular vectors and values are found by multiplying blocks of film vectors
-by C'C on the executors.  User factors P = C V S^-1/2 are computed per user on
-the executors, and film factors are Q = V S^1/2, so that P Q' is the best
-rank-k approximation of C.
+C is users x films with c_ui = r_ui - m_u on rated cells.  Vectors over users
+or films are tables with one row per id; only matrices of a few hundred rows
+and columns, made of products between such vectors, reach the driver.  With
+the right singular vectors V, film factors are Q = V S^1/2 and user factors
+P = C V S^-1/2, so that P Q' is the best rank-k approximation of C.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from marquee.operators.recommend.knn import clip
+from marquee.session import fresh_dir
 
 
 @dataclass
 class SvdModel:
     singular_values: np.ndarray
-    film_ids: np.ndarray
-    v: np.ndarray
-
-    @property
-    def k(self) -> int:
-        return len(self.singular_values)
+    #: (movie_id, q) for every rated film
+    films: DataFrame
 
 
 #: Extra vectors in a block, beyond the factors asked for; they speed up convergence.
 EXTRA = 10
 #: Relative change of the singular values at which they count as settled.
 SETTLED = 1e-10
-_PARTS = 16
-
-
-def _gram_product(cells: DataFrame, film_ids: np.ndarray, block: np.ndarray) -> np.ndarray:
-    """C'(C block): summed over the users of each task, then over tasks by range of films."""
-    shared = cells.sparkSession.sparkContext.broadcast((film_ids, block))
-    edges = np.linspace(0, len(film_ids), _PARTS + 1).astype(int)
-
-    def multiply(batches):
-        ids, x = shared.value
-        total, held = np.zeros(x.shape), None
-
-        def add(pdf):
-            film, c = np.searchsorted(ids, pdf["movie_id"].to_numpy()), pdf["c"].to_numpy(dtype=float)[:, None]
-            user = pdf["user_id"].to_numpy()
-            starts = np.flatnonzero(np.r_[True, user[1:] != user[:-1]])
-            per_user = np.add.reduceat(c * x[film], starts, axis=0)
-            back = c * np.repeat(per_user, np.diff(np.r_[starts, len(user)]), axis=0)
-            order = np.argsort(film, kind="stable")
-            first = np.flatnonzero(np.r_[True, np.diff(film[order]) > 0])
-            total[film[order[first]]] += np.add.reduceat(back[order], first, axis=0)
-
-        for pdf in batches:  # sorted by user; the last user of a batch may go on in the next
-            pdf = pdf if held is None else pd.concat([held, pdf], ignore_index=True)
-            if len(pdf):
-                last = (pdf["user_id"] == pdf["user_id"].iloc[-1]).to_numpy()
-                held = pdf[last]
-                if not last.all():
-                    add(pdf[~last])
-        if held is not None and len(held):
-            add(held)
-        yield pd.DataFrame({"part": range(_PARTS), "sums": [total[i:j].tobytes() for i, j in zip(edges, edges[1:])]})
-
-    def merge(batches):
-        total = {}
-        for pdf in batches:
-            for part, sums in zip(pdf["part"], pdf["sums"]):
-                total[part] = total.get(part, 0) + np.frombuffer(sums)
-        yield pd.DataFrame({"part": list(total), "sums": [t.tobytes() for t in total.values()]})
+#: Users and films scored together.
+USER_BLOCK, FILM_BLOCK = 1024, 2048
+
+
+def _saved(df: DataFrame) -> DataFrame:
+    path = fresh_dir(df.sparkSession, "svd")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _weighted(vector: str, width: int) -> Column:
+    """Sum of c times a vector of ``width`` numbers, over a group."""
+    return F.array(*(F.sum(F.col("c") * F.col(vector)[i]) for i in range(width))).cast("array<double>")
+
+
+def _gram_product(cells: DataFrame, block: DataFrame, width: int) -> DataFrame:
+    """C'(C X) as (movie_id, image), for film vectors X in ``block``."""
+    users = cells.join(block, "movie_id").groupBy("user_id").agg(_weighted("block", width).alias("of_user"))
+    return cells.join(users, "user_id").groupBy("movie_id").agg(_weighted("of_user", width).alias("image"))
+
+
+def _matrix(column: pa.Array) -> np.ndarray:
+    values = column.flatten().to_numpy(zero_copy_only=False)
+    return values.reshape(len(column), len(values) // len(column))
+
+
+def _lists(x: np.ndarray) -> pa.Array:
+    ends = np.arange(len(x) + 1, dtype=np.int32) * x.shape[1]
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.ascontiguousarray(x, dtype=float).ravel()))
+
+
+def _summed(table: DataFrame, product: Callable[[np.ndarray, np.ndarray], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
+    """``product(basis, image)`` added up over all films."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(shape)
+        for batch in batches:
+            if batch.num_rows:
+                total += product(_matrix(batch.column("basis")), _matrix(batch.column("image")))
+        yield pa.record_batch([pa.array([total.tobytes()])], ["total"])
+
+    rows = table.select("basis", "image").mapInArrow(run, "total binary").collect()
+    return sum(np.frombuffer(r["total"]) for r in rows).reshape(shape)
+
+
+Step = tuple[np.ndarray, np.ndarray]
+
+
+def _outside(basis: np.ndarray, image: np.ndarray, steps: list[Step]) -> np.ndarray:
+    for inside, scale in steps:
+        image = (image - basis @ inside) @ scale
+    return image
 
-    kind = "part int, sums binary"
-    rows = cells.mapInPandas(multiply, kind).repartition(_PARTS, "part").mapInPandas(merge, kind).orderBy("part").collect()
-    return np.concatenate([np.frombuffer(r["sums"]) for r in rows]).reshape(block.shape)
+
+def _orthonormal_steps(table: DataFrame, inside: np.ndarray, least: float) -> list[Step]:
+    """Steps that turn the images into orthonormal vectors at right angles to the basis.
+
+    ``inside`` is basis' image.  Directions no longer than ``least`` are dropped;
+    the correction is made twice, for orthogonality to rounding.
+    """
+    m, width = inside.shape
+    steps = [(inside, np.eye(width))]
+    for shortest in (least, 0.0):
+        def products(basis, image, steps=tuple(steps)):
+            x = _outside(basis, image, steps)
+            return np.hstack([basis, x]).T @ x
+
+        width = steps[-1][1].shape[1]
+        both = _summed(table, products, (m + width, width))
+        inside, gram = both[:m], both[m:] - both[:m].T @ both[:m]
+        sizes, turn = np.linalg.eigh((gram + gram.T) / 2)
+        kept = sizes > max(shortest**2, 1e-12 * sizes.max())
+        steps.append((inside, turn[:, kept] / np.sqrt(sizes[kept])))
+        if not kept.any():
+            break
+    return steps
+
+
+def _extended(table: DataFrame, steps: list[Step]) -> DataFrame:
+    """(movie_id, basis, block): the new vectors, and the basis with them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                basis = _matrix(batch.column("basis"))
+                block = _outside(basis, _matrix(batch.column("image")), steps)
+                yield pa.record_batch([batch.column("movie_id"), _lists(np.hstack([basis, block])), _lists(block)], ["movie_id", "basis", "block"])
+
+    return table.mapInArrow(run, "movie_id long, basis array<double>, block array<double>")
+
+
+def _factors(table: DataFrame, vectors: np.ndarray) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield pa.record_batch([batch.column("movie_id"), _lists(_matrix(batch.column("basis")) @ vectors)], ["movie_id", "q"])
+
+    return _saved(table.mapInArrow(run, "movie_id long, q array<double>"))
 
 
 def fit_svd(centred: DataFrame, k: int = 50) -> SvdModel:
     """Truncated SVD factors of the centred matrix; k = min(k, min(users, films) - 1).
 
     Block Krylov iteration: each pass multiplies a block of film vectors by C'C
-    on the executors and adds the result to the basis, until the k leading
-    singular values settle or the basis spans all films.  The driver holds
-    the basis, films x (passes x block).
+    and adds what is new in the result to the basis, until the k leading
+    singular values settle or nothing new is left.
     """
-    n_users = centred.select("user_id").distinct().count()
-    film_ids = np.sort(centred.select("movie_id").distinct().toPandas()["movie_id"].to_numpy(dtype=np.int64))
-    n_films = len(film_ids)
+    spark = centred.sparkSession
+    n_users, n_films = centred.agg(F.count_distinct("user_id"), F.count_distinct("movie_id")).first()
     k = max(0, min(k, min(n_users, n_films) - 1))
+    films = centred.select(F.col("movie_id").cast("long")).distinct()
     if k == 0:
-        return SvdModel(np.zeros(0), film_ids, np.zeros((n_films, 0)))
-    cells = centred.select("user_id", "movie_id", "c").repartition("user_id").sortWithinPartitions("user_id").persist(StorageLevel.MEMORY_AND_DISK)
+        return SvdModel(np.zeros(0), films.select("movie_id", F.array().cast("array<double>").alias("q")))
+    # users' cells stay together, so that only sums by film are shuffled
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cells = centred.select("user_id", "movie_id", "c").repartition(parts, "user_id").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        start = np.random.default_rng(42).standard_normal((n_films, min(n_films, k + EXTRA)))
-        block, before = np.linalg.qr(start)[0], None
-        basis, image = np.zeros((n_films, 0)), np.zeros((n_films, 0))
+        width = min(n_films, k + EXTRA)
+        noise = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda i: F.xxhash64("movie_id", i) / F.lit(2.0**63))
+        table = _saved(films.select("movie_id", F.array().cast("array<double>").alias("basis"), noise.alias("image")))
+        core, inside, before, least = np.zeros((0, 0)), np.zeros((0, width)), None, 0.0
         while True:
-            product = _gram_product(cells, film_ids, block)
-            basis, image = np.hstack([basis, block]), np.hstack([image, product])
-            core = basis.T @ image
+            steps = _orthonormal_steps(table, inside, least)
+            width = steps[-1][1].shape[1]
+            if width == 0:  # the basis holds all that C'C can reach
+                break
+            grown = _extended(table, steps)
+            image = _gram_product(cells, grown.select("movie_id", "block"), width)
+            table = _saved(grown.select("movie_id", "basis").join(image, "movie_id"))
+            m = len(core)
+            inside = _summed(table, lambda basis, image: basis.T @ image, (m + width, width))
+            core = np.block([[core, inside[:m]], [inside[:m].T, inside[m:]]])
             values, vectors = np.linalg.eigh((core + core.T) / 2)
             top = np.argsort(values)[::-1][:k]
             s = np.sqrt(np.maximum(values[top], 0.0))
-            room = n_films - basis.shape[1]
-            if room == 0 or before is not None and np.abs(s - before).max() <= SETTLED * s[0]:
-                return SvdModel(s, film_ids, basis @ vectors[:, top])
-            before = s
-            for _ in range(2):  # twice, for orthogonality to rounding
-                product = product - basis @ (basis.T @ product)
-            u, size, _ = np.linalg.svd(product, full_matrices=False)
-            block = u[:, size > 1e-12 * max(values.max(), 1e-300)][:, :room]
-            if block.shape[1] == 0:  # the basis holds all that C'C can reach
-                return SvdModel(s, film_ids, basis @ vectors[:, top])
-            for _ in range(2):
-                block = np.linalg.qr(block - basis @ (basis.T @ block))[0]
+            if len(core) >= n_films or before is not None and np.abs(s - before).max() <= SETTLED * s[0]:
+                break
+            before, least = s, 1e-10 * values.max()
+        return SvdModel(s, _factors(table, vectors[:, top] * np.sqrt(s)))
     finally:
         cells.unpersist()
 
@@ -128,31 +182,11 @@ def singular_values(spark: SparkSession, model: SvdModel) -> DataFrame:
         [(i + 1, float(v)) for i, v in enumerate(model.singular_values)], "component int, singular_value double")
 
 
-def film_factors(spark: SparkSession, model: SvdModel) -> DataFrame:
-    """(movie_id, q): Q = V S^1/2."""
-    q = model.v * np.sqrt(model.singular_values)[None, :]
-    rows = [(int(f), [float(x) for x in row]) for f, row in zip(model.film_ids, q)]
-    return spark.createDataFrame(rows, "movie_id long, q array<double>")
-
-
 def user_factors(centred: DataFrame, model: SvdModel) -> DataFrame:
-    """(user_id, p): P = C V S^-1/2, one task per group of users' cells.
-
-    The film side (films x k) travels with the tasks; a components with a
-    zero singular value contributes 0.
-    """
-    index = {int(f): i for i, f in enumerate(model.film_ids)}
-    s = model.singular_values
-    scale = np.where(s > 0, 1.0 / np.sqrt(np.where(s > 0, s, 1.0)), 0.0)
-    v = model.v * scale[None, :]
-
-    def per_user(pdf: pd.DataFrame) -> pd.DataFrame:
-        idx = np.array([index[int(f)] for f in pdf["movie_id"]], dtype=np.int64)
-        p = pdf["c"].to_numpy(dtype=float) @ v[idx]
-        return pd.DataFrame({"user_id": [int(pdf["user_id"].iloc[0])], "p": [p.tolist()]})
-
-    return centred.select("user_id", "movie_id", "c").groupBy("user_id").applyInPandas(
-        per_user, "user_id long, p array<double>")
+    """(user_id, p): P = C Q / S; a component with a zero singular value contributes 0."""
+    scaled = [F.sum(F.col("c") * F.col("q")[i]) / F.lit(float(s)) if s > 0 else F.lit(0.0) for i, s in enumerate(model.singular_values)]
+    return centred.select("user_id", "movie_id", "c").join(model.films, "movie_id").groupBy("user_id").agg(
+        F.array(*scaled).cast("array<double>").alias("p"))
 
 
 def svd_predict(pairs: DataFrame, users: DataFrame, films: DataFrame, mu: DataFrame,
@@ -170,46 +204,41 @@ def svd_predict(pairs: DataFrame, users: DataFrame, films: DataFrame, mu: DataFr
     return out.withColumn("prediction", pred).drop("m_u", "m_i", "p", "q", "mu")
 
 
-_TOP = T.StructType([
-    T.StructField("user_id", T.LongType()),
-    T.StructField("rank", T.IntegerType()),
-    T.StructField("movie_id", T.LongType()),
-    T.StructField("score", T.DoubleType()),
-])
-
-
 def svd_top_n(centred: DataFrame, users: DataFrame, films: DataFrame, mu: float, p: DataFrame,
-              model: SvdModel, n: int = 10, digits: int = 6) -> DataFrame:
+              q: DataFrame, n: int = 10, digits: int = 6) -> DataFrame:
     """Each known user's n best unseen films by unclipped SVD score.
 
-    Users are scored in Arrow batches against all film factors (films x k,
-    shipped with the task), seen films are masked, and only n rows per user
-    are emitted.  Scores equal to ``digits`` places tie; ties go to the
-    smaller id.
+    A block of users meets a block of films in one task, which passes on n
+    films per user; the best of all blocks are ranked by Spark.  Scores equal
+    to ``digits`` places tie; ties go to the smaller id.
     """
-    film_ids = model.film_ids
-    q = model.v * np.sqrt(model.singular_values)[None, :]
-    fm = {int(r["movie_id"]): float(r["m_i"]) for r in films.select("movie_id", "m_i").collect()}
-    bias = np.array([fm[int(f)] for f in film_ids]) - mu
-    index = {int(f): i for i, f in enumerate(film_ids)}
-
-    def score(batches):
+    n_ub, n_fb = -(-max(1, users.count()) // USER_BLOCK), -(-max(1, films.count()) // FILM_BLOCK)
+    ub = F.pmod(F.xxhash64(F.col("user_id").cast("long")), F.lit(n_ub)).alias("ub")
+    fb = F.pmod(F.xxhash64(F.col("movie_id").cast("long")), F.lit(n_fb)).alias("fb")
+    every = lambda blocks: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))
+    rows = users.join(p, "user_id").groupBy(ub).agg(F.collect_list(F.struct("user_id", "m_u", "p")).alias("m")).select(
+        "ub", F.col("m.user_id").alias("user"), F.col("m.m_u").alias("m_u"), F.flatten("m.p").alias("p"), every(n_fb).alias("fb"))
+    columns = films.join(q, "movie_id").groupBy(fb).agg(F.collect_list(F.struct("movie_id", "m_i", "q")).alias("m")).select(
+        "fb", F.col("m.movie_id").alias("film"), F.col("m.m_i").alias("m_i"), F.flatten("m.q").alias("q"), every(n_ub).alias("ub"))
+    seen = centred.groupBy(ub, fb).agg(F.collect_list(F.struct("user_id", "movie_id")).alias("m")).select(
+        "ub", "fb", F.col("m.user_id").alias("by"), F.col("m.movie_id").alias("seen"))
+
+    def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            rows = []
             for row in pdf.itertuples(index=False):
-                s = row.m_u + bias + q @ np.asarray(row.p, dtype=float)
-                seen = np.array([index[int(f)] for f in row.seen], dtype=np.int64)
-                mask = np.ones(len(film_ids), dtype=bool)
-                mask[seen] = False
-                cand = np.nonzero(mask)[0]
-                if len(cand) == 0:
-                    continue
-                key = np.round(s[cand], digits)
-                order = np.lexsort((film_ids[cand], -key))[:n]
-                for r, j in enumerate(cand[order]):
-                    rows.append((int(row.user_id), r + 1, int(film_ids[j]), float(min(max(s[j], 0.5), 5.0))))
-            if rows:
-                yield pd.DataFrame(rows, columns=["user_id", "rank", "movie_id", "score"])
-
-    seen = centred.groupBy("user_id").agg(F.collect_list("movie_id").alias("seen"))
-    return users.select("user_id", "m_u").join(p, "user_id").join(seen, "user_id").mapInPandas(score, _TOP)
+                by_user, by_film = np.argsort(row.user), np.argsort(row.film)
+                user, film = row.user[by_user], row.film[by_film]
+                left, right = row.p.reshape(len(user), -1)[by_user], row.q.reshape(len(film), -1)[by_film]
+                score = row.m_u[by_user][:, None] + (row.m_i[by_film] - mu) + left @ right.T
+                if row.seen is not None:
+                    score[np.searchsorted(user, row.by), np.searchsorted(film, row.seen)] = -np.inf
+                first = np.argsort(-np.round(score, digits), axis=1, kind="stable")[:, :n]
+                found = np.take_along_axis(score, first, axis=1)
+                out = pd.DataFrame({"user_id": np.repeat(user, first.shape[1]), "movie_id": film[first].ravel(), "score": found.ravel()})
+                yield out[np.isfinite(out["score"])].assign(place=lambda d: d["score"].round(digits))
+
+    found = rows.join(columns, ["ub", "fb"]).join(seen, ["ub", "fb"], "left").select("user", "m_u", "p", "film", "m_i", "q", "by", "seen").mapInPandas(
+        best, "user_id long, movie_id long, score double, place double")
+    order = Window.partitionBy("user_id").orderBy(F.desc("place"), "movie_id")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n).select(
+        "user_id", F.col("rank").cast("int"), "movie_id", clip(F.col("score")).alias("score"))

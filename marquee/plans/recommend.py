@@ -88,7 +88,7 @@ class RecData(RatingData):
 
     @cached_property
     def q(self) -> DataFrame:
-        return V.film_factors(self.spark, self.svd)
+        return self.svd.films
 
     def predict(self, model: str, pairs: DataFrame) -> DataFrame:
         if model == "svd":
@@ -100,20 +100,42 @@ class RecData(RatingData):
 
     def top_n(self, model: str, n: int = 10) -> DataFrame:
         if model == "svd":
-            return V.svd_top_n(self.centred, self.users, self.films_known, self.mu_value, self.p, self.svd, n)
+            return V.svd_top_n(self.centred, self.users, self.films_known, self.mu_value, self.p, self.q, n)
         mode = MODES.get(model)
         if mode is None:
             raise ValueError(f"unknown model {model!r}")
         return K.knn_top_n(self.centred, self.edges(mode), self.users, self.films_known, n,
                            order=self.film_positions)
 
-    def titled(self, model: str, n: int = 10) -> DataFrame:
-        lists = self.top_n(model, n)
-        return popular.with_titles(lists, self.titles).select(
+    def titled(self, model: str, n: int = 10, lists: DataFrame | None = None) -> DataFrame:
+        return popular.with_titles(self.top_n(model, n) if lists is None else lists, self.titles).select(
             "user_id", F.lit(model).alias("model"), "rank", "movie_id", "title",
             F.col("year").cast("smallint").alias("year"), F.col("score").alias("predicted_rating"))
 
 
+class SavedRecommenders(RecData):
+    """The models of an earlier training, read from its store."""
+
+    def __init__(self, spark: SparkSession, folder: str, store: Store):
+        super().__init__(spark, folder)
+        self.store = store
+        self.users, self.films_known, self.mu = (store.read(t) for t in ("user_means", "film_means", "global_mean"))
+        self.centred = store.read("centred_ratings")
+        self.p, self.q = store.read("svd_user_factors"), store.read("svd_film_factors")
+
+    def edges(self, mode: str, k: int = 30) -> DataFrame:
+        """The saved neighbour lists, which hold 30 films each."""
+        if k != 30:
+            raise ValueError("saved neighbour lists hold 30 films")
+        return self.store.read(f"knn_{mode}_edges")
+
+
+def trained(spark: SparkSession, folder: str) -> RecData:
+    """The models last trained on these tables, or new ones if none are saved."""
+    store = model_store(spark, folder, "train_recommenders")
+    return SavedRecommenders(spark, folder, store) if store.is_complete() else RecData(spark, folder)
+
+
 def interactions(spark: SparkSession, folder: str) -> DataFrame:
     """Train cells; the known user and film ids are saved beside them."""
     cells = RecData(spark, folder).cells
@@ -202,11 +224,12 @@ def recommend_for_users(spark: SparkSession, folder: str, model: str = "svd", n:
 
     By default the requests are every rater plus the ids found only in the
     ratings (unknown users).  Rows with found = false carry the popular list.
+    Models saved by ``train_recommenders`` are used as they are.
     """
-    d = RecData(spark, folder)
+    d = trained(spark, folder)
     if requests is None:
         requests = d.raters.select("user_id").unionByName(d.star.select("user_id")).distinct()
-    lists = d.titled(model, n).drop("model")
+    lists = d.titled(model, n).drop("model").persist(StorageLevel.MEMORY_AND_DISK)  # read twice below
     found = lists.join(requests, "user_id", "left_semi").withColumn("found", F.lit(True))
     missing = requests.join(lists.select("user_id").distinct(), "user_id", "left_anti")
     fallback = missing.crossJoin(F.broadcast(popular.popular_top_n(d.star_clean, d.titles, n))).select(
@@ -256,13 +279,17 @@ def fit_recommenders(spark: SparkSession, folder: str, refit: bool = False, exam
         return store
     d = RecData(spark, folder)
     _save_svd(store, d)
+    store.write("centred_ratings", d.centred)
     for m, mode in MODES.items():
         store.write(f"{m}_edges", d.edges(mode))
     pairs = d.test.select("user_id", "movie_id", "rating")
-    rows = None
+    fitted = SavedRecommenders(spark, folder, store)
+    rows, lists = None, {}
     for m in MODELS:
-        err = E.rating_error(d.predict(m, pairs), d.users, d.films_known, m)
-        hit = E.hit_rate(d.top_n(m, 10), d.test, d.users, d.films_known, m, 10)
+        predicted = store.write(f"{m}_test_predictions", fitted.predict(m, pairs))
+        lists[m] = store.write(f"{m}_lists", fitted.top_n(m, 10))
+        err = E.rating_error(predicted, d.users, d.films_known, m)
+        hit = E.hit_rate(lists[m], d.test, d.users, d.films_known, m, 10)
         part = err.join(hit, "model").select(
             "model", "rmse", "mae", F.col("hit_rate").alias("hit_rate_at_10"), "n_test_pairs", "n_eval_users")
         rows = part if rows is None else rows.unionByName(part)
@@ -272,7 +299,7 @@ def fit_recommenders(spark: SparkSession, folder: str, refit: bool = False, exam
     examples = d.users.select("user_id").orderBy("user_id").limit(example_users)
     titled = None
     for m in MODELS:
-        part = d.titled(m).join(examples, "user_id", "left_semi")
+        part = d.titled(m, lists=lists[m].join(examples, "user_id", "left_semi"))
         titled = part if titled is None else titled.unionByName(part)
     store.write("top10_examples", titled)
     store.mark_complete()

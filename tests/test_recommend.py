@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from marquee.operators.recommend import cells as C
+from marquee.operators.recommend import evaluate as E
 from marquee.operators.recommend import knn as K
 from marquee.operators.recommend import similarity as S
 from marquee.operators.recommend import svd as V
@@ -97,7 +98,7 @@ def test_svd_matches_numpy(spark):
     assert np.allclose(model.singular_values, s[:4], atol=1e-8)
     approx = (uu[:, :4] * s[:4]) @ vt[:4]
     p = {r["user_id"]: np.array(r["p"]) for r in V.user_factors(centred, model).collect()}
-    q = {int(f): model.v[j] * np.sqrt(model.singular_values) for j, f in enumerate(model.film_ids)}
+    q = {r["movie_id"]: np.array(r["q"]) for r in model.films.collect()}
     for a, u in enumerate(us):
         for b, f in enumerate(fs):
             assert abs(p[u] @ q[f] - approx[a, b]) < 1e-8
@@ -113,5 +114,47 @@ def test_svd_of_more_films_than_a_dense_matrix_would_take(spark):
         dense[u, f] = c
     u, s, vt = np.linalg.svd(dense, full_matrices=False)
     assert np.allclose(model.singular_values, s[:12], atol=1e-8)
-    best = dense[:, model.film_ids] @ model.v @ model.v.T
-    assert np.allclose(best, (u[:, :12] * s[:12]) @ vt[:12][:, model.film_ids], atol=1e-4)
+    q = {r["movie_id"]: r["q"] for r in model.films.collect()}
+    films = sorted(q)
+    v = np.array([q[f] for f in films]) / np.sqrt(model.singular_values)
+    best = dense[:, films] @ v @ v.T
+    assert np.allclose(best, (u[:, :12] * s[:12]) @ vt[:12][:, films], atol=1e-4)
+
+
+def test_svd_lists_and_predictions_equal_dense_scores(spark, monkeypatch):
+    monkeypatch.setattr(V, "USER_BLOCK", 7)
+    monkeypatch.setattr(V, "FILM_BLOCK", 5)
+    rng = np.random.default_rng(3)
+    rows = [(u, i, float(rng.integers(1, 6))) for u in range(25) for i in range(18) if rng.random() < 0.5]
+    cells = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
+    users, films, mu = C.user_means(cells), C.film_means(cells), C.global_mean(cells)
+    centred = C.centred_cells(cells, users)
+    model = V.fit_svd(centred, k=3)
+    p = V.user_factors(centred, model)
+    r = np.full((25, 18), np.nan)
+    for u, i, x in rows:
+        r[u, i] = x
+    m_u, m_i, mean = np.nanmean(r, axis=1), np.nanmean(r, axis=0), np.nanmean(r)
+    u, s, vt = np.linalg.svd(np.nan_to_num(r - m_u[:, None]), full_matrices=False)
+    score = m_u[:, None] + m_i - mean + (u[:, :3] * s[:3]) @ vt[:3]
+    pairs = spark.createDataFrame([(a, b) for a in range(25) for b in range(18)] + [(99, 1)], "user_id long, movie_id long")
+    for x in V.svd_predict(pairs, users, films, mu, p, model.films).collect():
+        want = mean if x["user_id"] == 99 else np.clip(score[x["user_id"], x["movie_id"]], 0.5, 5)
+        assert abs(x["prediction"] - want) < 1e-8
+    lists = V.svd_top_n(centred, users, films, mean, p, model.films, n=4).orderBy("user_id", "rank").collect()
+    want = [(a, n + 1, b) for a in range(25)
+            for n, b in enumerate(sorted(np.flatnonzero(np.isnan(r[a])), key=lambda b: (-round(score[a, b], 6), b))[:4])]
+    assert [(x["user_id"], x["rank"], x["movie_id"]) for x in lists] == want
+
+
+def test_error_and_hit_rate_by_hand(spark):
+    users = spark.createDataFrame([(1,), (2,), (3,)], "user_id long")
+    films = spark.createDataFrame([(1,), (2,)], "movie_id long")
+    pred = spark.createDataFrame([(1, 1, 4.0, 3.0), (2, 2, 2.0, 4.0), (9, 1, 5.0, 1.0), (1, 7, 5.0, 1.0)],
+                                 "user_id long, movie_id long, rating double, prediction double")
+    e = E.rating_error(pred, users, films, "x").first()
+    assert e["n_test_pairs"] == 2 and e["mae"] == 1.5 and abs(e["rmse"] - 2.5**0.5) < 1e-12
+    test = spark.createDataFrame([(1, 1, 5.0), (2, 2, 4.0), (3, 1, 3.0), (9, 1, 5.0)], "user_id long, movie_id long, rating double")
+    lists = spark.createDataFrame([(1, 1, 2), (2, 1, 1), (2, 2, 3)], "user_id long, movie_id long, rank int")
+    h = E.hit_rate(lists, test, users, films, "x", k=2).first()
+    assert h["n_eval_users"] == 2 and h["hit_rate"] == 0.5
