@@ -172,7 +172,7 @@ def predict_linear(df: DataFrame, model: dict, out: str = "predicted_log") -> Da
 
 def fit_forest(train: DataFrame, features=FEATURES, target: str = "n_ratings_log", trees: int = 200,
                depth: int = 8, min_leaf: int = 4, seed: int = 42):
-    """Random forest on bootstrap samples, every feature tried at each split."""
+    """Random forest on bootstrap samples; every feature and every value is tried at each split."""
     from pyspark.ml import Pipeline
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import RandomForestRegressor
@@ -180,12 +180,12 @@ def fit_forest(train: DataFrame, features=FEATURES, target: str = "n_ratings_log
     from marquee.operators.sizing import cached_by_size
 
     assembler = VectorAssembler(inputCols=list(features), outputCol="_x")
+    data = cached_by_size(train.select(*features, target))
     forest = RandomForestRegressor(
         featuresCol="_x", labelCol=target, predictionCol="predicted_log", numTrees=trees, maxDepth=depth,
         minInstancesPerNode=min_leaf, featureSubsetStrategy="all", subsamplingRate=1.0, bootstrap=True,
-        seed=seed, maxBins=64,
+        seed=seed, maxBins=max(2, data.count()),
     )
-    data = cached_by_size(train.select(*features, target))
     try:
         return Pipeline(stages=[assembler, forest]).fit(data)
     finally:

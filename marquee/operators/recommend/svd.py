@@ -46,7 +46,7 @@ def _saved(df: DataFrame) -> DataFrame:
 
 def _weighted(vector: str, width: int) -> Column:
     """Sum of c times a vector of ``width`` numbers, over a group."""
-    return F.array(*(F.sum(F.col("c") * F.col(vector)[i]) for i in range(width))).cast("array<double>")
+    return F.expr(f"array({', '.join(f'sum(c * {vector}[{i}])' for i in range(width))})")
 
 
 def _gram_product(cells: DataFrame, block: DataFrame, width: int) -> DataFrame:
@@ -184,9 +184,9 @@ def singular_values(spark: SparkSession, model: SvdModel) -> DataFrame:
 
 def user_factors(centred: DataFrame, model: SvdModel) -> DataFrame:
     """(user_id, p): P = C Q / S; a component with a zero singular value contributes 0."""
-    scaled = [F.sum(F.col("c") * F.col("q")[i]) / F.lit(float(s)) if s > 0 else F.lit(0.0) for i, s in enumerate(model.singular_values)]
+    scaled = [f"sum(c * q[{i}]) / {float(s)!r}D" if s > 0 else "0D" for i, s in enumerate(model.singular_values)]
     return centred.select("user_id", "movie_id", "c").join(model.films, "movie_id").groupBy("user_id").agg(
-        F.array(*scaled).cast("array<double>").alias("p"))
+        F.expr(f"array({', '.join(scaled)})").cast("array<double>").alias("p"))
 
 
 def svd_predict(pairs: DataFrame, users: DataFrame, films: DataFrame, mu: DataFrame,

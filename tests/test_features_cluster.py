@@ -136,3 +136,15 @@ def test_cluster_profiles_modes_and_rounding(spark):
     assert row["size"] == 3 and row["top5_genres_by_mean_rating"].startswith("Drama, War, Action")
     assert row["female_share"] == 0.333 and row["age_mean"] == 25.5
     assert row["modal_age_bucket"] == "18-24" and row["modal_occupation"] == "artist"
+
+
+def test_kmeans_uses_every_cluster_id(spark):
+    from marquee.operators.cluster import kmeans
+
+    # a third centre far from all points would stay empty if it weren't moved
+    rows = [(i, [float(x), 0.0]) for i, x in enumerate([0, 0.1, 0.2, 10, 10.1, 30])]
+    points = spark.createDataFrame(rows, "user_id long, v array<double>")
+    far = kmeans._farthest(points, {0: np.array([[0.1, 0.0], [10.0, 0.0], [999.0, 0.0]]), 1: np.array([r[1] for r in rows])})
+    assert set(far) == {0} and far[0].tolist() == [30.0, 0.0]
+    fit = fit_many(points, [3], restarts=4)[3]
+    assert sorted(np.round(fit.centers[:, 0], 6)) == [0.1, 10.05, 30.0]
