@@ -19,6 +19,8 @@ from marquee.llm.arrays import Words, chunks
 from marquee.llm.storage import saved
 
 WINDOW, PIECE = 35, 18
+#: At most so many runs are common enough to be joined by broadcast.
+MOST_COMMON = 1000
 
 
 def _runs(batch: pa.RecordBatch):
@@ -47,6 +49,20 @@ def likely_repeats(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, text_key long, at long, anchor long, whole long, windows array<long>")
 
 
+def _with_masks(likely: DataFrame, runs: DataFrame, masks: DataFrame) -> DataFrame:
+    """The likely runs that hold repeated windows, with their masks.
+
+    A run that makes up a thousandth of all rows or more would fill one task of
+    a shuffle by run.  There can't be over a thousand such runs, so their masks
+    are broadcast and their rows stay where they are.
+    """
+    run = ["anchor", "whole"]
+    common = runs.where(F.col("n") * MOST_COMMON >= (runs.agg(F.sum("n")).first()[0] or 0)).select(*run)
+    often = F.broadcast(masks.join(F.broadcast(common), run, "left_semi"))
+    rare = likely.join(F.broadcast(common), run, "left_anti").join(masks, run)
+    return likely.join(often, run).select(*rare.columns).union(rare)
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Drop each word covered by a window of WINDOW words that also starts elsewhere.
 
@@ -63,7 +79,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     each = runs.select("anchor", "whole", "n", F.posexplode("windows").alias("i", "window"))
     again = each.groupBy("anchor", "window").agg(F.sum("n").alias("times")).where("times > 1")
     masks = each.join(again, ["anchor", "window"]).groupBy("anchor", "whole").agg(F.bit_or(F.expr("shiftleft(1L, i)")).alias("mask"))
-    marks = (likely.select("doc_id", "text_key", "at", "anchor", "whole").join(masks, ["anchor", "whole"])
+    marks = (_with_masks(likely.select("doc_id", "text_key", "at", "anchor", "whole"), runs, saved(masks, "window_masks"))
              .groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).agg(F.collect_set(F.struct("at", "mask")).alias("marks")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
