@@ -1,10 +1,14 @@
 """Near-duplicate embeddings by nearest-neighbour descent.
 
-Vectors start with neighbours from groups that random hyperplanes cut.  In each
-round, the neighbours of a vector and the vectors that list it are introduced to
-one another and keep the closest.  Listed pairs at the threshold or above are
-links.  A list that is full of links may have missed some, so it grows to the
-vector's whole linked group, in which all links are counted block by block.
+Vectors start with neighbours from leaves that hyperplanes cut.  In each round,
+the neighbours of a vector and the vectors that list it are introduced to one
+another and keep the closest, until the lists hardly change.  Some vectors are
+then compared with all others; if their lists lack too many links, new
+hyperplanes are drawn.
+
+Listed pairs at the threshold or above are links.  A list that is full of links
+may have missed some, so it grows to the vector's whole linked group, in which
+all links are counted block by block.
 """
 
 from __future__ import annotations
@@ -22,7 +26,12 @@ from marquee.llm.storage import saved
 THRESHOLD = 0.95
 LISTED = 8
 TREES = 10
-ROUNDS = 2
+#: Rounds end when a smaller part of the listed pairs is new.
+CHANGED = 0.02
+#: Vectors compared with all others, and the part of their links that the lists have to hold.
+AUDITED, RECALL = 4096, 0.99
+#: Hyperplanes that cut a leaf with too many rows at once.
+CUTS = 3
 #: Vectors compared with one another at once; larger groups are cut into blocks.
 BLOCK = 512
 
@@ -68,28 +77,30 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _closest(rows: DataFrame, listed: int) -> DataFrame:
-    """(node, other, cosine): for each row of (part, node, unit) the closest in its part."""
+    """(node, other, cosine): for each row of (part, node, apart, unit) the closest in its part with another ``apart``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _groups(batches):
             n = group.num_rows
             if n < 2:
                 continue
-            node, x = group["node"].to_numpy(), _matrix(group["unit"], n)
+            node, apart, x = group["node"].to_numpy(), group["apart"].to_numpy(), _matrix(group["unit"], n)
             cosine = x @ x.T
-            cosine[node[:, None] == node] = -2
+            cosine[apart[:, None] == apart] = -2
             k = min(listed, n - 1)
             top = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
             found = np.take_along_axis(cosine, top, axis=1).ravel()
             good = found > -2
             yield pa.record_batch([pa.array(np.repeat(node, k)[good]), pa.array(node[top].ravel()[good]), pa.array(found[good])], ["node", "other", "cosine"])
 
-    return rows.select("part", "node", "unit").repartition("part").sortWithinPartitions("part").mapInArrow(run, "node long, other long, cosine double")
+    return rows.select("part", "node", "apart", "unit").repartition("part").sortWithinPartitions("part").mapInArrow(run, "node long, other long, cosine double")
 
 
 def _best(lists: DataFrame, listed: int) -> DataFrame:
+    """The closest of (node, other, cosine, new) rows; a pair that was there before isn't new."""
     order = Window.partitionBy("node").orderBy(F.desc("cosine"), "other")
-    return lists.groupBy("node", "other").agg(F.max("cosine").alias("cosine")).withColumn("place", F.row_number().over(order)).where(F.col("place") <= listed).drop("place")
+    pairs = lists.groupBy("node", "other").agg(F.max("cosine").alias("cosine"), F.min("new").alias("new"))
+    return pairs.withColumn("place", F.row_number().over(order)).where(F.col("place") <= listed).drop("place")
 
 
 def _in_blocks(rows: DataFrame, key: str) -> DataFrame:
@@ -99,28 +110,99 @@ def _in_blocks(rows: DataFrame, key: str) -> DataFrame:
     return rows.join(sizes, key).withColumn("part", F.xxhash64(key, block))
 
 
-def neighbour_lists(vectors: DataFrame, listed: int = LISTED, trees: int = TREES, rounds: int = ROUNDS) -> DataFrame:
-    """(node, other, cosine): approximate nearest neighbours of distinct (node, unit) rows."""
+def leaves(vectors: DataFrame, trees: int = TREES, seed: int = 0) -> DataFrame:
+    """(part, node): each tree deals all (node, unit) rows to leaves of at most BLOCK rows.
+
+    Hyperplanes through the origin hardly cut a dense region.  Leaves that stay
+    too large are cut halfway between members of their own, again and again.
+    """
     depth = max(0, int(np.ceil(np.log2(max(1, vectors.count()) / (BLOCK / 4)))))
 
-    def leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
             x = _matrix(batch.column("unit"), batch.num_rows)
-            planes = np.random.default_rng(3).standard_normal((x.shape[1], trees * depth))
+            planes = np.random.default_rng([3, seed]).standard_normal((x.shape[1], trees * depth))
             side = (x @ planes > 0).reshape(len(x), trees, depth)
-            leaf = (side << np.arange(depth)).sum(axis=2) * trees + np.arange(trees)
-            again = pa.array(np.repeat(np.arange(len(x)), trees))
-            yield pa.record_batch([pa.array(leaf.ravel()), batch.column("node").take(again), batch.column("unit").take(again)], ["leaf", "node", "unit"])
+            part = (side << np.arange(depth)).sum(axis=2) * trees + np.arange(trees)
+            yield pa.record_batch([pa.array(part.ravel()), pa.array(np.repeat(batch.column("node").to_numpy(), trees))], ["part", "node"])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            x = _matrix(batch.column("unit"), batch.num_rows)
+            ends = batch.column("ends").flatten()
+            ends = _matrix(ends, len(ends)).reshape(len(x), CUTS, 2, -1)
+            toward = np.einsum("nd,ncd->nc", x, ends[:, :, 0] - ends[:, :, 1])
+            # members too close to tell apart are dealt by a hash
+            chance = (batch.column("chance").to_numpy()[:, None] >> np.arange(CUTS) & 1).astype(bool)
+            side = np.where(np.abs(toward) > 1e-12, toward > 0, chance) & (np.arange(CUTS) < batch.column("cuts").to_numpy()[:, None])
+            yield pa.record_batch([batch.column("part"), batch.column("node"), pa.array((side << np.arange(CUTS)).sum(axis=1))], ["part", "node", "side"])
+
+    rows, small = saved(vectors.select("node", "unit").mapInArrow(deal, "part long, node long"), "leaves"), None
+    while True:
+        ends = F.array(*(F.min_by("node", F.xxhash64("node", "part", F.lit(i))) for i in range(2 * CUTS)))
+        large = saved(rows.groupBy("part").agg(F.count("*").alias("n"), ends.alias("ends")).where(F.col("n") > BLOCK), "large_leaves")
+        fits = rows.join(large, "part", "left_anti")
+        small = fits if small is None else small.union(fits)
+        if large.isEmpty():
+            return small
+        ends = large.select("part", "n", F.posexplode("ends").alias("i", "node")).join(vectors.select("node", "unit"), "node")
+        ends = ends.groupBy("part", "n").agg(F.array_sort(F.collect_list(F.struct("i", "unit"))).getField("unit").alias("ends"))
+        cuts = F.least(F.lit(CUTS), F.ceil(F.log2(F.col("n") / (BLOCK / 4)))).cast("long")
+        met = rows.join(ends, "part").join(vectors.select("node", "unit"), "node")
+        met = met.select("part", "node", "unit", "ends", cuts.alias("cuts"), F.xxhash64("part", "node").alias("chance"))
+        rows = saved(met.mapInArrow(cut, "part long, node long, side long").select(F.xxhash64("part", "side").alias("part"), "node"), "leaves")
+
+
+def recall(lists: DataFrame, vectors: DataFrame, threshold: float, listed: int, seed: int = 0) -> float:
+    """Part of the links of AUDITED vectors that their lists hold.
+
+    They are drawn from the vectors whose lists have room for further links, and
+    compared with all vectors.
+    """
+    links = lists.where(F.col("cosine") >= threshold).groupBy("node").agg(F.count("*").alias("n"))
+    room = vectors.join(links, "node", "left").where(F.coalesce("n", F.lit(0)) < listed)
+    asked = room.select("node", "apart", "unit", F.coalesce("n", F.lit(0)).alias("n")).orderBy(F.xxhash64("node", F.lit(seed))).limit(AUDITED).collect()
+    if not asked:
+        return 1.0
+    shared = vectors.sparkSession.sparkContext.broadcast((np.array([r["apart"] for r in asked]), np.array([np.frombuffer(r["unit"]) for r in asked])))
 
-    lists = saved(_best(_closest(_in_blocks(vectors.select("node", "unit").mapInArrow(leaves, "leaf long, node long, unit binary"), "leaf"), listed), listed), "neighbours")
-    for _ in range(rounds):
-        own = lists.select(F.col("node").alias("host"), F.col("other").alias("node"))
-        guests = own.union(lists.select(F.col("other").alias("host"), "node")).union(lists.select(F.col("node").alias("host"), "node")).distinct()
-        met = _closest(_in_blocks(guests, "host").join(vectors, "node"), listed)
-        lists = saved(_best(lists.union(met), listed), "neighbours")
-    return lists
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        apart, x = shared.value
+        total = np.zeros(len(x), dtype=np.int64)
+        for batch in batches:
+            for at in range(0, batch.num_rows, BLOCK):
+                some = batch.slice(at, BLOCK)
+                near = x @ _matrix(some.column("unit"), some.num_rows).T >= threshold
+                total += (near & (apart[:, None] != some.column("apart").to_numpy())).sum(axis=1)
+        used = np.flatnonzero(total)
+        yield pa.record_batch([pa.array(used), pa.array(total[used])], ["i", "n"])
+
+    counted = vectors.select("apart", "unit").mapInArrow(run, "i long, n long").groupBy("i").agg(F.sum("n").alias("n")).collect()
+    there = sum(min(r["n"], listed) for r in counted)
+    return sum(r["n"] for r in asked) / there if there else 1.0
+
+
+def neighbour_lists(vectors: DataFrame, threshold: float = THRESHOLD, listed: int = LISTED, trees: int = TREES) -> DataFrame:
+    """(node, other, cosine): nearest neighbours of distinct (node, apart, unit) rows among those with another ``apart``."""
+    lists, seed = None, 0
+    while True:
+        met = _closest(leaves(vectors, trees, seed).join(vectors, "node"), listed).withColumn("new", F.lit(1))
+        lists = saved(_best(lists.withColumn("new", F.lit(0)).union(met) if lists else met, listed), "neighbours")
+        while True:
+            pairs = lists.select("node", "other")
+            own = pairs.select(F.col("node").alias("host"), F.col("other").alias("node"))
+            guests = own.union(pairs.select(F.col("other").alias("host"), "node")).union(pairs.select(F.col("node").alias("host"), "node")).distinct()
+            met = _closest(_in_blocks(guests, "host").join(vectors, "node"), listed).withColumn("new", F.lit(1))
+            lists = saved(_best(lists.withColumn("new", F.lit(0)).union(met), listed), "neighbours")
+            if (lists.agg(F.avg("new")).first()[0] or 0) < CHANGED:
+                break
+        seed += 1
+        if recall(lists, vectors, threshold, listed, seed) >= RECALL:
+            return lists.drop("new")
 
 
 def links_within(groups: DataFrame, threshold: float) -> DataFrame:
@@ -154,7 +236,7 @@ def near_vectors(embeddings: DataFrame, threshold: float = THRESHOLD) -> DataFra
     """
     rows = saved(unit_vectors(embeddings), "vectors")
     vectors = saved(rows.where("node is not null").groupBy("node").agg(F.first("unit").alias("unit"), F.count("*").alias("copies")), "distinct_vectors")
-    links = neighbour_lists(vectors.select("node", "unit")).where(F.col("cosine") >= threshold)
+    links = neighbour_lists(vectors.select("node", "unit", F.col("node").alias("apart")), threshold).where(F.col("cosine") >= threshold)
     found = saved(connected(links.select(F.col("node").alias("a"), F.col("other").alias("b"))), "components")
     labels = found.union(found.select("component", "component").distinct())
     counts = links_within(vectors.join(labels, "node"), threshold)

@@ -50,3 +50,12 @@ def test_near_vectors_match_all_pairs(spark):
     assert [got[i].n_links for i in range(len(x))] == (linked.sum(axis=1) - 1).tolist()
     assert [got[i].component_id for i in range(len(x))] == group.tolist()
     assert all(got[i].n_links == 0 and got[i].kept for i, _ in odd)
+
+
+def test_pairs_in_a_dense_region_are_found(spark):
+    rng = np.random.default_rng(3)
+    # all within a narrow cone, but only the two of a pair are near enough to link
+    one = 10 * np.eye(64)[0] + rng.standard_normal((4000, 64))
+    x = np.vstack([one, one + 0.05 * rng.standard_normal(one.shape)])
+    got = embedding_neighbours.near_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>"), 0.99)
+    assert got.where("n_links = 1 and component_id = vec_id % 4000").count() >= 0.99 * len(x)
