@@ -7,8 +7,8 @@ then compared with all others; if their lists lack too many links, new
 hyperplanes are drawn.
 
 Listed pairs at the threshold or above are links.  A list that is full of links
-may have missed some, so it grows to the vector's whole linked group, in which
-all links are counted block by block.
+may have missed some, so its vector searches again outside its linked group
+until no groups merge; all links within a group are then counted block by block.
 """
 
 from __future__ import annotations
@@ -186,14 +186,17 @@ def recall(lists: DataFrame, vectors: DataFrame, threshold: float, listed: int,
     return sum(r["n"] for r in asked) / there if there else 1.0
 
 
-def neighbour_lists(vectors: DataFrame, threshold: float = THRESHOLD, listed: int = LISTED, trees: int = TREES) -> DataFrame:
-    """(node, other, cosine): nearest neighbours of distinct (node, apart, unit) rows among those with another ``apart``."""
+def neighbour_lists(vectors: DataFrame, threshold: float = THRESHOLD, listed: int = LISTED, trees: int = TREES, mates: DataFrame | None = None) -> DataFrame:
+    """(node, other, cosine): nearest neighbours of distinct (node, apart, unit) rows among those with another ``apart``.
+
+    ``mates`` are (node, other) pairs that are introduced to each other's neighbours as well.
+    """
     lists, seed = None, 0
     while True:
         met = _closest(leaves(vectors, trees, seed).join(vectors, "node"), listed).withColumn("new", F.lit(1))
         lists = saved(_best(lists.withColumn("new", F.lit(0)).union(met) if lists else met, listed), "neighbours")
         while True:
-            pairs = lists.select("node", "other")
+            pairs = lists.select("node", "other").union(mates) if mates else lists.select("node", "other")
             own = pairs.select(F.col("node").alias("host"), F.col("other").alias("node"))
             guests = own.union(pairs.select(F.col("other").alias("host"), "node")).union(pairs.select(F.col("node").alias("host"), "node")).distinct()
             met = _closest(_in_blocks(guests, "host").join(vectors, "node"), listed).withColumn("new", F.lit(1))
@@ -205,6 +208,29 @@ def neighbour_lists(vectors: DataFrame, threshold: float = THRESHOLD, listed: in
             return lists.drop("new")
 
 
+def linked_groups(vectors: DataFrame, threshold: float, listed: int = LISTED) -> DataFrame:
+    """(node, component) for linked (node, unit) rows, without the smallest node of each component.
+
+    A link that neither of its vectors lists joins two lists full of closer
+    links.  Such vectors search for the closest outside their own component,
+    until none of them finds a link there.
+    """
+    near = F.col("cosine") >= threshold
+    links = saved(neighbour_lists(vectors.withColumn("apart", F.col("node")), threshold, listed).where(near).select("node", "other"), "near")
+    full = links.groupBy("node").agg(F.count("*").alias("n")).where(F.col("n") >= listed).select("node")
+    full = saved(vectors.select("node", "unit").join(full, "node"), "full_lists")
+    mates = links.join(full.select("node"), "node", "left_semi").join(full.select(F.col("node").alias("other")), "other", "left_semi").select("node", "other")
+    while True:
+        found = saved(connected(links.select(F.col("node").alias("a"), F.col("other").alias("b"))), "components")
+        apart = full.join(found, "node", "left").select("node", F.coalesce("component", "node").alias("apart"), "unit")
+        if apart.select("apart").distinct().limit(2).count() < 2:
+            return found
+        more = saved(neighbour_lists(saved(apart, "apart"), threshold, listed, mates=mates).where(near).select("node", "other"), "near")
+        if more.isEmpty():
+            return found
+        links = links.union(more)
+
+
 def links_within(groups: DataFrame, threshold: float) -> DataFrame:
     """(node, n_links): for (component, node, copies, unit) rows, links in the whole component.
 
@@ -236,8 +262,7 @@ def near_vectors(embeddings: DataFrame, threshold: float = THRESHOLD) -> DataFra
     """
     rows = saved(unit_vectors(embeddings), "vectors")
     vectors = saved(rows.where("node is not null").groupBy("node").agg(F.first("unit").alias("unit"), F.count("*").alias("copies")), "distinct_vectors")
-    links = neighbour_lists(vectors.select("node", "unit", F.col("node").alias("apart")), threshold).where(F.col("cosine") >= threshold)
-    found = saved(connected(links.select(F.col("node").alias("a"), F.col("other").alias("b"))), "components")
+    found = linked_groups(vectors.select("node", "unit"), threshold)
     labels = found.union(found.select("component", "component").distinct())
     counts = links_within(vectors.join(labels, "node"), threshold)
     nodes = vectors.select("node", "copies").join(labels, "node", "left").join(counts, "node", "left").select(

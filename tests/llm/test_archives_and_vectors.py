@@ -52,6 +52,15 @@ def test_near_vectors_match_all_pairs(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i, _ in odd)
 
 
+def test_groups_whose_lists_are_full_still_link(spark):
+    rng = np.random.default_rng(2)
+    centre, side = np.eye(16)[0], 0.2 * np.eye(16)[1]
+    x = np.vstack([centre + side + 1e-3 * rng.standard_normal((12, 16)), centre + 1e-3 * rng.standard_normal((12, 16)), -np.eye(16)])
+    got = {r.vec_id: r for r in embedding_neighbours.near_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")).collect()}
+    assert [(got[i].n_links, got[i].component_id) for i in range(24)] == [(23, 0)] * 24
+    assert all(got[i].n_links == 0 and got[i].kept for i in range(24, 40))
+
+
 def test_pairs_in_a_dense_region_are_found(spark):
     rng = np.random.default_rng(3)
     # all within a narrow cone, but only the two of a pair are near enough to link
