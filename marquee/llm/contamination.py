@@ -247,7 +247,7 @@ def _search(docs: DataFrame, items: Items, schema: str) -> DataFrame:
             best: dict[tuple[int, int], tuple[float, bool]] = {}
             for block, item in zip(block[likely].tolist(), owner[piece[likely]].tolist()):
                 row = int(p.row[block])
-                if best.get((row, item), (0,))[0] >= COPIED:
+                if best.get((row, item), (0,))[0] == 1:
                     continue
                 length, masks, answer_length, answer_masks = checks[item]
                 around = -(-length // BLOCK)
@@ -256,8 +256,9 @@ def _search(docs: DataFrame, items: Items, schema: str) -> DataFrame:
                 overlap = common_words(masks, length, text) / length
                 if overlap >= REWORDED:
                     answered = common_words(answer_masks, answer_length, text) >= COPIED * answer_length
-                    best[row, item] = max(best.get((row, item), (0.0, False)), (overlap, answered))
-            leaks = [(r, ids[i], o, a) for (r, i), (o, a) in best.items() if o >= COPIED or a]
+                    if overlap >= COPIED or answered:
+                        best[row, item] = max(best.get((row, item), (0.0, False)), (overlap, answered))
+            leaks = [(r, ids[i], o, a) for (r, i), (o, a) in best.items()]
             rows, item, overlap, answer = zip(*leaks) if leaks else ((),) * 4
             yield pa.record_batch([batch.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(item, item_type), pa.array(overlap, pa.float64()), pa.array(answer, pa.bool_())],
                                   ["doc_id", "item_id", "overlap", "answer"])

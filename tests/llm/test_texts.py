@@ -89,6 +89,17 @@ def test_benchmark_passages_are_found(spark):
     assert contamination.drop_leaks(documents(spark, []), benchmark).count() == 0
 
 
+def test_a_reworded_item_counts_beside_a_closer_stretch_without_its_answer(spark):
+    question, answer = words(600, 30).split(), words(601, 10).split()
+    question[-1] += "."
+    item = " ".join(question + answer)
+    with_answer, without = " ".join(question[:14] + answer), " ".join(question[:28])
+    text = " ".join([with_answer, words(602, 150), without, words(603, 150)])
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    got = contamination.find_leaks(documents(spark, [(1, text), (2, without)]), benchmark).collect()
+    assert [tuple(r) for r in got] == [(1, 1, 0.6, True)]
+
+
 def test_toxicity_on_held_out_rows(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
