@@ -5,12 +5,16 @@ One pass sketches their covariance with a random test matrix, from which a
 Nystroem step gives the leading singular directions.  In that latent space each
 passage is compared with all benchmark pieces; near ones are checked word by
 word with a longest common subsequence and for the item's answer.
+
+Short items would be lost among the other words of a passage.  A leak of one
+holds at least one of its rarest words, so each of these in the corpus names a
+stretch of about the item's length that is checked the same way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import batched
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +28,8 @@ BLOCK = 24
 DIMENSIONS, EXTRA = 64, 16
 #: Cosine from which a passage is checked, and parts of an item's words that then have to recur in order.
 NEAR, COPIED, REWORDED = 0.5, 0.75, 0.55
+#: Items with fewer words are found by their rarest words.
+SHORT = 16
 #: Benchmark items that are searched for at once; more are searched in several turns.
 ITEMS_AT_ONCE = 20_000
 _SLOT_BITS = 22
@@ -50,7 +56,8 @@ class Items:
             if a == b:
                 continue
             breaks = a + np.flatnonzero(stops[a : b - 1]) + 1
-            self.pieces += [(len(self.ids), numbers[s : s + BLOCK]) for s in {*range(a, max(a, b - BLOCK) + 1, BLOCK), max(a, b - BLOCK)}]
+            if b - a >= SHORT:
+                self.pieces += [(len(self.ids), numbers[s : s + BLOCK]) for s in {*range(a, max(a, b - BLOCK) + 1, BLOCK), max(a, b - BLOCK)}]
             self.ids.append(ids[i])
             self.words.append(numbers[a:b])
             self.answers.append(numbers[breaks[-1] if len(breaks) else a : b])
@@ -78,6 +85,7 @@ class Passages:
         found = number[_slots(words.hash)]
         known = found >= 0
         self.word, self.block = found[known], at[known]
+        self.line, self.offsets, self.row_at = found, words.offsets, row
         self.n = int(self.first[-1])
         self.bounds = np.searchsorted(self.block, np.arange(self.n + 1))
         told = topical[self.word]
@@ -198,6 +206,46 @@ def recurring(p: Passages, block: np.ndarray, item: np.ndarray, words: np.ndarra
     return count
 
 
+class RareWords:
+    """The rarest words of short items, at least one of which is in every leak."""
+
+    def __init__(self, items: Items, weights: np.ndarray):
+        self.words = {i: w for i, w in enumerate(items.words) if len(w) < SHORT}
+        self.least = np.zeros(len(items.words), dtype=np.int64)
+        found = [np.zeros((0, 3), dtype=np.int64)]
+        for i, w in self.words.items():
+            whole = len(items.answers[i]) == len(w)  # then a reworded item lacks its answer
+            self.least[i] = np.ceil((COPIED if whole else REWORDED) * len(w) - 1e-9)
+            rare = np.argsort(-weights[w], kind="stable")[: len(w) - self.least[i] + 1]
+            found.append(np.stack([w[rare], np.full(len(rare), i), rare], axis=1))
+        table = np.concatenate(found)
+        self.word, self.item, self.place = table[np.argsort(table[:, 0], kind="stable")].T
+        self.first = np.searchsorted(self.word, np.arange(items.size + 1))
+
+    def stretches(self, p: Passages) -> Iterator[tuple[int, int, np.ndarray]]:
+        """(row, item, words) of stretches that hold enough of a short item's words, in any order."""
+        if not self.words:
+            return
+        at = np.flatnonzero(p.line >= 0)
+        count = np.diff(self.first)[p.line[at]]
+        at, count = at[count > 0], count[count > 0]
+        for some in np.split(np.arange(len(at)), np.flatnonzero(np.diff(np.cumsum(count) // 100_000)) + 1):
+            n = count[some]
+            entry = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(self.first[p.line[at[some]]], n)
+            hit, item = np.repeat(at[some], n), self.item[entry]
+            begin, size = hit - self.place[entry], np.array([len(self.words[i]) for i in item.tolist()], dtype=np.int64)
+            for length in np.unique(size):
+                which = np.flatnonzero(size == length)
+                row = p.row_at[hit[which]]
+                place = begin[which][:, None] + np.arange(-length, 2 * length)
+                inside = (place >= p.offsets[row][:, None]) & (place < p.offsets[row + 1][:, None])
+                text = np.where(inside, p.line[np.clip(place, 0, len(p.line) - 1)], -1)
+                wanted = np.array([self.words[i] for i in item[which].tolist()])
+                held = sum((text == wanted[:, j, None]).any(axis=1).astype(np.int64) for j in range(length))
+                for k in np.flatnonzero(held >= self.least[item[which]]).tolist():
+                    yield int(row[k]), int(item[which[k]]), text[k][text[k] >= 0]
+
+
 def _masks(words: np.ndarray) -> dict[int, int]:
     masks: dict[int, int] = {}
     for i, w in enumerate(words.tolist()):
@@ -231,13 +279,19 @@ def _search(docs: DataFrame, items: Items, schema: str) -> DataFrame:
     vectors = (weights[:, None] * latent_basis(docs, words, weights)).astype(np.float32)
     unit = lambda x: x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
     vectors[~items.topical] = 0
-    pieces = unit(np.array([vectors[p].sum(axis=0) for _, p in items.pieces]))
+    pieces = unit(np.array([vectors[p].sum(axis=0) for _, p in items.pieces]).reshape(len(items.pieces), vectors.shape[1]))
     offsets = np.cumsum([0, *map(len, items.words)])
-    shared = context.broadcast((np.concatenate(items.words) % _SEEN, offsets, vectors, pieces, np.array([i for i, _ in items.pieces]), items.ids,
+    shared = context.broadcast((np.concatenate(items.words) % _SEEN, offsets, vectors, pieces, np.array([i for i, _ in items.pieces], dtype=np.int64), items.ids, RareWords(items, weights),
                                 [(len(w), _masks(w), len(a), _masks(a)) for w, a in zip(items.words, items.answers)]))
 
+    def around(p: Passages, blocks: np.ndarray, near: np.ndarray, checks: list) -> Iterator[tuple[int, int, np.ndarray]]:
+        for block, item in zip(blocks.tolist(), near.tolist()):
+            row, reach = int(p.row[block]), -(-checks[item][0] // BLOCK)
+            a, b = max(block - reach + 1, p.first[row]), min(block + reach + 1, p.first[row + 1])
+            yield row, item, p.word[p.bounds[a] : p.bounds[b]]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words_of, offsets, vectors, pieces, owner, ids, checks = shared.value
+        words_of, offsets, vectors, pieces, owner, ids, rare, checks = shared.value
         for batch in chunks(batches):
             p = Passages(batch, *words.value)
             latent = unit(p.sums(vectors))
@@ -245,14 +299,10 @@ def _search(docs: DataFrame, items: Items, schema: str) -> DataFrame:
             block, piece = np.concatenate([np.zeros((2, 0), dtype=np.int64), *near], axis=1)
             likely = recurring(p, block, owner[piece], words_of, offsets) >= REWORDED * np.diff(offsets)[owner[piece]]
             best: dict[tuple[int, int], tuple[float, bool]] = {}
-            for block, item in zip(block[likely].tolist(), owner[piece[likely]].tolist()):
-                row = int(p.row[block])
+            for row, item, text in chain(around(p, block[likely], owner[piece[likely]], checks), rare.stretches(p)):
                 if best.get((row, item), (0,))[0] == 1:
                     continue
                 length, masks, answer_length, answer_masks = checks[item]
-                around = -(-length // BLOCK)
-                a, b = max(block - around + 1, p.first[row]), min(block + around + 1, p.first[row + 1])
-                text = p.word[p.bounds[a] : p.bounds[b]]
                 overlap = common_words(masks, length, text) / length
                 if overlap >= REWORDED:
                     answered = common_words(answer_masks, answer_length, text) >= COPIED * answer_length

@@ -100,6 +100,17 @@ def test_a_reworded_item_counts_beside_a_closer_stretch_without_its_answer(spark
     assert [tuple(r) for r in got] == [(1, 1, 0.6, True)]
 
 
+def test_short_items_are_found_among_other_benchmark_words(spark):
+    r = random.Random(8)
+    vocabulary = words(700, 4000).split()
+    items = [(i, " ".join(r.choices(vocabulary, k=5 + i % 11))) for i in range(1100)]
+    filler = lambda: " ".join(r.choices(vocabulary, k=100))
+    docs = [(i, f"{filler()} {text} {filler()}") for i, text in items[::5]] + [(5000 + i, filler()) for i in range(50)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    got = contamination.find_leaks(documents(spark, docs), benchmark).collect()
+    assert {(x[0], x[1]) for x in got} == {(i, i) for i, _ in items[::5]}
+
+
 def test_toxicity_on_held_out_rows(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
