@@ -23,8 +23,8 @@ from marquee.llm.storage import saved
 
 REGISTERS = 128
 STEP = 1.001
-#: A band of five registers agrees in about 44 % of pairs at similarity 0.85; all 25 fail in 4 of 10 million.
-BANDS, BAND_ROWS = 25, 5
+#: Part of the pairs at the least similarity that may share no band.
+MISSED = 1e-6
 _SHIFT = 4096
 
 
@@ -100,16 +100,28 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint16).reshape(-1, REGISTERS)
 
 
-def buckets(nodes: DataFrame) -> DataFrame:
+def banding(percent: int) -> tuple[int, int]:
+    """How many bands, of how many registers: the longest that miss few enough pairs of that similarity.
+
+    At 85 % they are 25 of five registers, at 80 % 32 of four.
+    """
+    for size in range(REGISTERS, 1, -1):
+        if (1 - (percent / 100) ** size) ** (REGISTERS // size) < MISSED:
+            return REGISTERS // size, size
+    return REGISTERS, 1
+
+
+def buckets(nodes: DataFrame, percent: int) -> DataFrame:
     """(bucket, node) for each band of each sketch."""
+    count, size = banding(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bands = _matrix(batch.column("registers"))[:, : BANDS * BAND_ROWS].reshape(-1, BANDS, BAND_ROWS).astype(np.uint64)
-            key = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), bands.shape[:2])
-            for i in range(BAND_ROWS):
+            bands = _matrix(batch.column("registers"))[:, : count * size].reshape(-1, count, size).astype(np.uint64)
+            key = np.broadcast_to(np.arange(count, dtype=np.uint64), bands.shape[:2])
+            for i in range(size):
                 key = mix(key ^ bands[:, :, i], i)
-            yield pa.record_batch([_as_long(np.ascontiguousarray(key).ravel()), pa.array(np.repeat(batch.column("node").to_numpy(), BANDS))], ["bucket", "node"])
+            yield pa.record_batch([_as_long(np.ascontiguousarray(key).ravel()), pa.array(np.repeat(batch.column("node").to_numpy(), count))], ["bucket", "node"])
 
     return nodes.select("node", "registers").mapInArrow(run, "bucket long, node long")
 
@@ -153,7 +165,7 @@ def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     rows = saved(sketches(docs), "sketches")
     nodes = rows.where("n_shingles > 0").groupBy("node").agg(F.min_by(F.struct("doc_id", "text_key", "n_shingles", "registers"), "text_key").alias("s")).select("node", "s.*")
     nodes = saved(nodes, "nodes")
-    keyed = buckets(nodes)
+    keyed = buckets(nodes, percent)
     shared = saved(keyed.join(keyed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket"), "buckets")
     weight = shared.groupBy("node").agg(F.sum("n").alias("weight"))
     # texts of candidates only, found by id and hash

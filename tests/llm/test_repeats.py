@@ -3,8 +3,9 @@ import re
 from collections import Counter
 
 import pytest
-from odd_rows import documents, texts
+from odd_rows import documents, texts, words
 
+import corpus_pipeline
 from marquee.llm import near_copies, repeated_bytes, repeated_windows
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -74,6 +75,19 @@ def test_earlier_strings_of_mixed_stretches():
     assert masks == [sum(1 << i for i in range(29, 51)), 0]
 
 
+def test_similar_documents_share_a_band_at_any_limit():
+    for percent in (50, 80, 85, 95):
+        count, size = near_copies.banding(percent)
+        assert count * size <= near_copies.REGISTERS and (1 - (percent / 100) ** size) ** count < 1e-6
+
+
+def test_corpus_keeps_one_of_documents_that_are_four_fifths_alike(spark):
+    base = words(900, 204).split()
+    other = base[:183] + words(901, 21).split()  # 179 of 221 shingles in common
+    docs = documents(spark, [(1, " ".join(base)), (2, " ".join(other)), (3, words(902, 200))])
+    assert {r["doc_id"] for r in corpus_pipeline.without_near_copies(spark, docs, "").collect()} == {1, 3}
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = documents(spark)
     left = near_copies.drop_near_copies(docs)
