@@ -4,7 +4,8 @@ Stretches of text around repeated anchors are gathered by anchor.  Where they
 differ, the Burrows-Wheeler transform of a batch of them is searched backward,
 breadth first: each round lengthens the known common prefixes by one byte and
 the search stops at the minimum length, so what is left undivided are the
-strings that recur.
+strings that recur.  An anchor with very many different stretches, as in a
+common footer, has no such batch: there each string is a row with its hash.
 """
 
 from __future__ import annotations
@@ -18,11 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.anchors import anchored, counted_twice, covered, marked_starts, sketch_repeats, text_bytes
-from marquee.llm.arrays import byte_symbols, byte_view, chunks
+from marquee.llm.arrays import Rolling, byte_symbols, byte_view, chunks
 from marquee.llm.storage import saved
 
 LENGTH, PIECE = 100, 37
-#: Bytes of text whose transform is built at once; a larger group of one anchor makes a batch of its own.
+#: Bytes of text whose transform is built at once; stretches of an anchor that has more are compared start by start.
 BATCH_BYTES = 1 << 21
 _END = 0xFF  # never part of UTF-8
 
@@ -155,6 +156,28 @@ def earlier_elsewhere(stretches: DataFrame) -> DataFrame:
     return stretches.select(*columns).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, "anchor long, whole long, mask long")
 
 
+def earlier_starts(stretches: DataFrame) -> DataFrame:
+    """The same as earlier_elsewhere, by the hash of each string, so that no task holds all stretches of an anchor."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b.slice(at, 1000) for b in batches for at in range(0, b.num_rows, 1000)):
+            texts = batch.column("stretch").to_pylist()
+            begins = np.cumsum([0, *map(len, texts)])
+            count = np.diff(begins) - LENGTH + 1
+            row = np.repeat(np.arange(len(texts)), count)
+            step = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+            string = Rolling(byte_symbols(np.frombuffer(b"".join(texts), dtype=np.uint8))).every(LENGTH)[begins[row] + step]
+            anchor, whole, document, key, at = (batch.column(c).to_numpy()[row] for c in ("anchor", "whole", "document", "text_key", "at"))
+            yield pa.record_batch([pa.array(x) for x in (anchor, whole, document, key, at + step, step.astype(np.int32), string.view(np.int64))],
+                                  ["anchor", "whole", "document", "text_key", "at", "step", "string"])
+
+    starts = saved(stretches.select("anchor", "whole", "stretch", "document", "text_key", "at")
+                   .mapInArrow(run, "anchor long, whole long, document long, text_key long, at long, step int, string long"), "starts")
+    place = F.struct("document", "text_key", "at")
+    lead = starts.groupBy("anchor", "string").agg(F.min(place).alias("lead"), F.count("*").alias("n")).where("n > 1").drop("n")
+    return starts.join(lead, ["anchor", "string"]).where(place != F.col("lead")).groupBy("anchor", "whole").agg(F.expr("bit_or(shiftleft(1L, step))").alias("mask"))
+
+
 def remove_earlier(docs: DataFrame) -> DataFrame:
     """Drop each byte covered by a string of LENGTH bytes that also starts earlier.
 
@@ -173,8 +196,10 @@ def remove_earlier(docs: DataFrame) -> DataFrame:
     likely = saved(likely_repeats(texts).withColumn("document", document).withColumn("all", every_start), "stretches")
     firsts = saved(likely.groupBy("anchor", "whole").agg(F.min(F.struct("document", "text_key", "at")).alias("first"), F.first("stretch").alias("stretch"))
                    .select("anchor", "whole", "stretch", "first.*"), "distinct_stretches")
-    varied = firsts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    masks = firsts.drop("stretch").join(earlier_elsewhere(firsts.join(varied, "anchor")), ["anchor", "whole"], "left")
+    varied = firsts.groupBy("anchor").agg(F.count("*").alias("n"), F.sum(F.octet_length("stretch")).alias("bytes")).where("n > 1").drop("n")
+    varied = firsts.join(varied, "anchor")
+    earlier = earlier_elsewhere(varied.where(F.col("bytes") <= BATCH_BYTES)).union(earlier_starts(varied.where(F.col("bytes") > BATCH_BYTES)))
+    masks = firsts.drop("stretch").join(earlier, ["anchor", "whole"], "left")
     masks = masks.select("anchor", "whole", F.coalesce("mask", F.lit(0)).alias("mask"), F.struct("document", "text_key", "at").alias("first"))
     is_first = F.struct("document", "text_key", "at") == F.col("first")
     marks = (likely.drop("stretch").join(masks, ["anchor", "whole"])

@@ -75,6 +75,18 @@ def test_earlier_strings_of_mixed_stretches():
     assert masks == [sum(1 << i for i in range(29, 51)), 0]
 
 
+def test_an_anchor_with_many_stretches_is_compared_start_by_start(spark, monkeypatch):
+    footer = words(50, 12)[:70]
+    rows = [(i, f"{words(100 + i // 2, 30)} {footer} {words(300 + i // 3, 30)}") for i in range(60)]
+    kinds = "anchor long, whole long, stretch binary, document long, text_key long, at long"
+    a, b = bytes(range(1, 151)), bytes(range(30, 180))
+    mixed = spark.createDataFrame([(1, 1, a, 5, 0, 10), (1, 2, b, 4, 0, 70)], kinds)
+    assert [tuple(r) for r in repeated_bytes.earlier_starts(mixed).collect()] == [(1, 1, sum(1 << i for i in range(29, 51)))]
+    monkeypatch.setattr(repeated_bytes, "BATCH_BYTES", 500)
+    got = repeated_bytes.remove_earlier(documents(spark, rows)).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256").collect()
+    assert Counter(map(tuple, got)) == Counter(expected_bytes(rows))
+
+
 def test_similar_documents_share_a_band_at_any_limit():
     for percent in (50, 80, 85, 95):
         count, size = near_copies.banding(percent)
