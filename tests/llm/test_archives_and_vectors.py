@@ -68,3 +68,15 @@ def test_pairs_in_a_dense_region_are_found(spark):
     x = np.vstack([one, one + 0.05 * rng.standard_normal(one.shape)])
     got = embedding_neighbours.near_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>"), 0.99)
     assert got.where("n_links = 1 and component_id = vec_id % 4000").count() >= 0.99 * len(x)
+
+
+def test_large_leaves_are_cut_without_parting_near_vectors(spark):
+    rng = np.random.default_rng(4)
+    one = 10 * np.eye(64)[0] + rng.standard_normal((4000, 64))
+    x = np.vstack([one, one + 0.05 * rng.standard_normal(one.shape)])
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    vectors = spark.createDataFrame([(i, bytearray(v.tobytes())) for i, v in enumerate(x)], "node long, unit binary")
+    parts = embedding_neighbours.leaves(vectors).toPandas()
+    assert parts.groupby("part").size().max() <= embedding_neighbours.BLOCK
+    together = parts.assign(pair=parts["node"] % 4000).groupby(["part", "pair"]).size()
+    assert together[together == 2].reset_index()["pair"].nunique() >= 0.99 * 4000
