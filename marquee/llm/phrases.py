@@ -25,7 +25,7 @@ from marquee.llm.storage import saved
 
 LEAST, COVERED, TOP = 10, 50, 2000
 #: Words that a task gathers before it sends their stripes, and that a bucket holds on average.
-WORDS = 1_500_000
+WORDS = 500_000
 #: A word is very common if more than one word in so many is that word; so there are fewer of them than this.
 COMMON = 4096
 SECTIONS = 256

@@ -38,7 +38,7 @@ def corpus():
     return rows + [("in new york city. ", "en")] * 40 + [("only here " * 15_000, "en")]
 
 
-@pytest.mark.parametrize("limits", [(1_500_000, 4096), (500, 8)])
+@pytest.mark.parametrize("limits", [(500_000, 4096), (500, 8)])
 def test_phrases_equal_their_definition(spark, monkeypatch, limits):
     monkeypatch.setattr(P, "WORDS", limits[0])
     monkeypatch.setattr(P, "COMMON", limits[1])
