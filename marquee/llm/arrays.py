@@ -21,18 +21,26 @@ _LOWER[65:91] += 32
 _SYMBOL = np.random.default_rng(20_240_131).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
-_powers = {}
+_KEPT_POWERS = CHUNK_BYTES + 1
+_powers: list[np.ndarray] = []
+
+
+def _powers_of(base: int, n: int) -> np.ndarray:
+    step = np.full(n, base, dtype=np.uint64)
+    step[0] = 1
+    return np.multiply.accumulate(step)
 
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse modulo 2**64, at least n of each."""
-    if len(_powers.get("up", ())) < n:
-        size = max(n, CHUNK_BYTES + 1)
-        for name, base in (("up", _BASE), ("down", _INVERSE)):
-            step = np.full(size, base, dtype=np.uint64)
-            step[0] = 1
-            _powers[name] = np.multiply.accumulate(step)
-    return _powers["up"], _powers["down"]
+    """Powers of the hash base and of its inverse modulo 2**64, at least n of each.
+
+    Those for a usual chunk are kept; a longer text's are freed with it.
+    """
+    if n > _KEPT_POWERS:
+        return _powers_of(_BASE, n), _powers_of(_INVERSE, n)
+    if not _powers:
+        _powers.extend((_powers_of(_BASE, _KEPT_POWERS), _powers_of(_INVERSE, _KEPT_POWERS)))
+    return _powers[0], _powers[1]
 
 
 def mix(x: np.ndarray, seed: int = 0) -> np.ndarray:

@@ -40,10 +40,9 @@ def pattern_slots(words: Words, slots: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_ftrl(examples: list[np.ndarray], labels: np.ndarray, slots: int, alpha: float = 0.5, beta: float = 1.0,
-             l1: float = 2.0, l2: float = 0.0, passes: int = 4) -> tuple[np.ndarray, float]:
-    """FTRL-proximal logistic regression on rows of present slots; weights and intercept."""
-    z, n = np.zeros(slots + 1), np.zeros(slots + 1)
-    examples = [np.append(x, slots) for x in examples]  # the last slot is the intercept, free of the L1 term
+             l1: float = 2.0, l2: float = 0.0, passes: int = 4) -> tuple[np.ndarray, np.ndarray, float]:
+    """FTRL-proximal logistic regression on rows of present slots: slots in use, their weights and the intercept."""
+    z, n = np.zeros(slots + 1), np.zeros(slots + 1)  # the last slot is the intercept, free of the L1 term
 
     def weights(at):
         free = np.where(at == slots, 0.0, l1)
@@ -51,13 +50,14 @@ def fit_ftrl(examples: list[np.ndarray], labels: np.ndarray, slots: int, alpha:
         return -pull / ((beta + np.sqrt(n[at])) / alpha + l2)
 
     for _ in range(passes):
-        for at, y in zip(examples, labels):
+        for x, y in zip(examples, labels):
+            at = np.append(x, np.int32(slots))
             w = weights(at)
             g = 1.0 / (1.0 + np.exp(-np.clip(w.sum(), -35, 35))) - y
             z[at] += g - (np.sqrt(n[at] + g * g) - np.sqrt(n[at])) / alpha * w
             n[at] += g * g
-    w = weights(np.arange(slots + 1))
-    return w[:slots], float(w[slots])
+    used = np.flatnonzero(np.abs(z[:slots]) > l1)
+    return used, weights(used), float(weights(np.array([slots]))[0])
 
 
 def train(docs: DataFrame, labels: DataFrame, slots: int = SLOTS, max_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
@@ -86,9 +86,8 @@ def train(docs: DataFrame, labels: DataFrame, slots: int = SLOTS, max_rows: int
         got = [(i, y, x) for b in batches for i, y, x in zip(
             b.column("doc_id").to_pylist(), b.column("toxic").to_pylist(), (s.values.to_numpy() for s in b.column("slots")))]
         got.sort(key=lambda r: (int(mix(np.array([r[0]], dtype=np.int64).view(np.uint64))[0]), len(r[2]), r[1]))
-        weight, intercept = fit_ftrl([r[2] for r in got], np.array([r[1] for r in got]), slots)
-        used = np.flatnonzero(weight)
-        yield pa.record_batch([pa.array(np.append(used, -1)), pa.array(np.append(weight[used], intercept))], ["slot", "weight"])
+        used, weight, intercept = fit_ftrl([r[2] for r in got], np.array([r[1] for r in got]), slots)
+        yield pa.record_batch([pa.array(np.append(used, -1)), pa.array(np.append(weight, intercept))], ["slot", "weight"])
 
     sparse = rows.mapInArrow(features, "doc_id long, toxic double, slots array<int>")
     # the sample is bounded by max_rows, so one task can learn from it in sequence
