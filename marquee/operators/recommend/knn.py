@@ -64,17 +64,19 @@ def film_order(films: DataFrame) -> DataFrame:
 
 
 def knn_top_n(centred: DataFrame, edges: DataFrame, users: DataFrame, films: DataFrame, n: int = 10,
-              digits: int = 9, order: DataFrame | None = None) -> DataFrame:
-    """Each known user's n best unseen films by unclipped score.
+              digits: int = 9, order: DataFrame | None = None, keep_seen: bool = False) -> DataFrame:
+    """Each known user's n best films by unclipped score, without the films they rated unless ``keep_seen``.
 
     Candidates with evidence come from the user's cells through reversed
     edges.  Candidates without evidence all score m_u and tie by id, so only
     each user's n lowest-id such films are added, found by numbering films
     and walking the user's excluded positions, never forming users x films.
-    Users whose ratings are all equal get no rows.
+    A film is never evidence for itself.  Users whose ratings are all equal
+    get no rows.
     """
     ev = centred.filter("evidence").select("user_id", F.col("movie_id").alias("neighbour_id"), "c")
     rated = centred.select("user_id", "movie_id")
+    rated = rated.limit(0) if keep_seen else rated
     scored = (
         ev.join(edges, "neighbour_id")
         .join(rated, ["user_id", "movie_id"], "left_anti")

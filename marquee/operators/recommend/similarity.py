@@ -1,84 +1,98 @@
 """Film-film products of rating columns, similarities and neighbour lists.
 
-The product sum_u x_ui x_uj over co-raters is a sparse matrix product
-X'X.  It is computed by blocks: cells are grouped by (user block, film
-block); every task multiplies the cells of one user block for one pair of
-film blocks with numpy, and the partial products of all user blocks are
-added per film pair.  A user who rated many films is cut across film
-blocks, so no task ever expands one user's ratings into all their pairs.
+The product sum_u x_ui x_uj over co-raters is a sparse matrix product X'X.  Each
+user's films are cut into chunks of bounded size, and every pair of a user's
+chunks is a row of its own: its products are as many as its pairs of co-rated
+films, and a user with very many films is spread over many tasks.  Tasks add up
+what they multiplied; Spark adds the sums of all tasks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-_PAIR = T.StructType([
-    T.StructField("movie_id", T.LongType()),
-    T.StructField("neighbour_id", T.LongType()),
-    T.StructField("dot", T.DoubleType()),
-    T.StructField("co", T.LongType()),
-])
-
-
-def _block_products(batches):
-    for pdf in batches:
-        out = []
-        for row in pdf.itertuples(index=False):
-            au, af, av = (np.asarray(row.a_u, dtype=np.int64), np.asarray(row.a_f, dtype=np.int64),
-                          np.asarray(row.a_v, dtype=float))
-            bu, bf, bv = (np.asarray(row.b_u, dtype=np.int64), np.asarray(row.b_f, dtype=np.int64),
-                          np.asarray(row.b_v, dtype=float))
-            users, ui = np.unique(np.concatenate([au, bu]), return_inverse=True)
-            fa, ai = np.unique(af, return_inverse=True)
-            fb, bi = np.unique(bf, return_inverse=True)
-            a = np.zeros((len(users), len(fa)))
-            a_seen = np.zeros_like(a)
-            a[ui[: len(au)], ai] = av
-            a_seen[ui[: len(au)], ai] = 1.0
-            b = np.zeros((len(users), len(fb)))
-            b_seen = np.zeros_like(b)
-            b[ui[len(au):], bi] = bv
-            b_seen[ui[len(au):], bi] = 1.0
-            dot = a.T @ b
-            co = a_seen.T @ b_seen
-            ii, jj = np.nonzero(co)
-            keep = fa[ii] != fb[jj]
-            out.append(pd.DataFrame({
-                "movie_id": fa[ii][keep], "neighbour_id": fb[jj][keep],
-                "dot": dot[ii, jj][keep], "co": co[ii, jj][keep].astype(np.int64),
-            }))
-        if out:
-            yield pd.concat(out, ignore_index=True)
-
-
-def column_products(cells: DataFrame, value: str, users_per_block: int = 4096, films_per_block: int = 512) -> DataFrame:
-    """(movie_id, neighbour_id, dot, co) for every ordered pair of distinct films
-    with a common rater: dot = sum of value_ui * value_uj, co = common raters."""
-    counts = cells.agg(F.countDistinct("user_id").alias("u"), F.countDistinct("movie_id").alias("f")).first()
-    n_ub = max(1, -(-counts["u"] // users_per_block))
-    n_fb = max(1, -(-counts["f"] // films_per_block))
-    tagged = cells.select(
-        "user_id", "movie_id", F.col(value).cast("double").alias("v"),
-        F.pmod(F.xxhash64("user_id"), F.lit(n_ub)).cast("int").alias("ub"),
-        F.pmod(F.xxhash64("movie_id"), F.lit(n_fb)).cast("int").alias("fb"),
-    )
-    groups = tagged.groupBy("ub", "fb").agg(F.collect_list(F.struct("user_id", "movie_id", "v")).alias("m")).select(
-        "ub", "fb",
-        F.transform("m", lambda x: x["user_id"]).alias("u"),
-        F.transform("m", lambda x: x["movie_id"]).alias("f"),
-        F.transform("m", lambda x: x["v"]).alias("v"),
-    )
-    left = groups.select("ub", F.col("fb").alias("fa"), F.col("u").alias("a_u"), F.col("f").alias("a_f"),
-                         F.col("v").alias("a_v"))
-    right = groups.select("ub", F.col("fb").alias("fb"), F.col("u").alias("b_u"), F.col("f").alias("b_f"),
-                          F.col("v").alias("b_v"))
-    pairs = left.join(right, "ub")
-    partial = pairs.mapInPandas(_block_products, _PAIR)
-    return partial.groupBy("movie_id", "neighbour_id").agg(F.sum("dot").alias("dot"), F.sum("co").alias("co"))
+
+#: Films of one user that are multiplied together, on average.
+CHUNK = 128
+#: Products that a task holds at once.
+_AT_ONCE = 2_000_000
+
+
+def chunk_pairs(cells: DataFrame, values: Sequence[str], chunk: int = CHUNK) -> DataFrame:
+    """(left, right): lists of a user's cells for every pair of their chunks; right is null for a chunk with itself."""
+    cell = F.struct("movie_id", *(F.col(v).cast("double").alias(v) for v in values))
+    sizes = cells.groupBy("user_id").agg(F.ceil(F.count("*") / chunk).cast("int").alias("chunks"))
+    part = F.pmod(F.xxhash64("movie_id"), F.col("chunks")).cast("int")
+    chunks = cells.join(sizes, "user_id").groupBy("user_id", "chunks", part.alias("part")).agg(F.collect_list(cell).alias("cells"))
+    alone = chunks.select(F.col("cells").alias("left"), F.lit(None).cast(chunks.schema["cells"].dataType).alias("right"))
+    # every chunk meets each other one of its user under a key that only these two share
+    met = chunks.where("chunks > 1").select("user_id", "part", "cells", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("other")).where("part != other")
+    both = met.groupBy("user_id", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b")).agg(F.collect_list("cells").alias("two"))
+    return alone.union(both.where(F.size("two") == 2).select(F.col("two")[0], F.col("two")[1]))
+
+
+def _columns(lists: pa.Array, names: Sequence[str]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Offsets of the lists and the flat values of their cells."""
+    sizes = np.array(lists.value_lengths().fill_null(0), dtype=np.int64)
+    flat = lists.flatten()
+    return np.concatenate([[0], np.cumsum(sizes)]), [flat.field(n).to_numpy(zero_copy_only=False) for n in names]
+
+
+def _products(batch: pa.RecordBatch, values: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Summed products of a batch's chunk pairs, for each pair of films with the smaller id first."""
+    names = ["movie_id", *values]
+    left, a = _columns(batch.column("left"), names)
+    right, b = _columns(batch.column("right"), names)
+    alone = np.array(batch.column("right").is_null())
+    films, number = np.unique(np.concatenate([a[0], b[0]]), return_inverse=True)
+    # a chunk with itself reads the left columns twice
+    a[0], b[0] = number[: len(a[0])], number[len(a[0]) :]
+    both = [np.concatenate(x) for x in zip(a, b)]
+    from_right = np.where(alone, left[:-1], len(a[0]) + right[:-1])
+    wide, high = np.diff(left), np.where(alone, np.diff(left), np.diff(right))
+    ends = np.cumsum(wide * high)
+    row = 0
+    while row < len(ends):
+        done = ends[row - 1] if row else 0
+        upto = max(row + 1, int(np.searchsorted(ends, done + _AT_ONCE, "right")))
+        here = np.arange(row, upto)
+        of = np.repeat(here, (wide * high)[here])
+        at = np.arange(len(of)) - (ends - wide * high)[of] + done
+        i, j = left[of] + at // high[of], from_right[of] + at % high[of]
+        x, y = both[0][i], both[0][j]
+        kept = (x != y) & (~alone[of] | (x < y))
+        i, j = i[kept], j[kept]
+        code = np.minimum(x, y)[kept] * len(films) + np.maximum(x, y)[kept]
+        order = np.argsort(code, kind="stable")
+        code = code[order]
+        starts = np.flatnonzero(np.diff(code, prepend=-1))
+        sums = [np.add.reduceat(v[i[order]] * v[j[order]], starts) if len(starts) else np.zeros(0) for v in both[1:]]
+        yield pa.record_batch([pa.array(films[code[starts] // len(films)]), pa.array(films[code[starts] % len(films)]), *map(pa.array, sums)],
+                              ["movie_id", "neighbour_id", *values])
+        row = upto
+
+
+def column_products(cells: DataFrame, values: Sequence[str], chunk: int = CHUNK) -> DataFrame:
+    """(movie_id, neighbour_id, and the sum over common raters of value_ui * value_uj under each value's name).
+
+    One row for every ordered pair of distinct films with a common rater.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _products(batch, values)
+
+    cells = cells.select("user_id", F.col("movie_id").cast("long"), *values)
+    # all rows take about the same time, whatever user they belong to
+    dealt = chunk_pairs(cells, values, chunk).repartition(int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    partial = dealt.mapInArrow(run, ", ".join(["movie_id long, neighbour_id long", *(f"{v} double" for v in values)]))
+    summed = partial.groupBy("movie_id", "neighbour_id").agg(*(F.sum(v).alias(v) for v in values))
+    way = lambda i, j: F.struct(F.col(i).alias("movie_id"), F.col(j).alias("neighbour_id"))
+    both = F.explode(F.array(way("movie_id", "neighbour_id"), way("neighbour_id", "movie_id")))
+    return summed.select(both.alias("pair"), *values).select("pair.*", *values)
 
 
 def column_norms(cells: DataFrame, value: str) -> DataFrame:
@@ -86,18 +100,18 @@ def column_norms(cells: DataFrame, value: str) -> DataFrame:
     return cells.groupBy("movie_id").agg(F.sqrt(F.sum(F.col(value) * F.col(value))).alias("norm"))
 
 
-def cosine_from_products(products: DataFrame, norms: DataFrame) -> DataFrame:
-    """sim = dot / (|x_i| |x_j|); a zero norm gives 0."""
+def cosine_from_products(products: DataFrame, norms: DataFrame, value: str) -> DataFrame:
+    """sim = the products of ``value`` / (|x_i| |x_j|); a zero norm gives 0."""
     ni = norms.select("movie_id", F.col("norm").alias("_ni"))
     nj = norms.select(F.col("movie_id").alias("neighbour_id"), F.col("norm").alias("_nj"))
     denom = F.col("_ni") * F.col("_nj")
-    sim = F.when(denom > 0, F.col("dot") / denom).otherwise(F.lit(0.0))
+    sim = F.when(denom > 0, F.col(value) / denom).otherwise(F.lit(0.0))
     return products.join(ni, "movie_id").join(nj, "neighbour_id").select("movie_id", "neighbour_id", sim.alias("sim"))
 
 
 def item_similarity(cells: DataFrame, value: str) -> DataFrame:
     """Cosine similarity of film columns of ``value``, normalised by full column norms."""
-    return cosine_from_products(column_products(cells, value), column_norms(cells, value))
+    return cosine_from_products(column_products(cells, [value]), column_norms(cells, value), value)
 
 
 def item_neighbours(sims: DataFrame, films: DataFrame, k: int = 30) -> DataFrame:
@@ -108,18 +122,13 @@ def item_neighbours(sims: DataFrame, films: DataFrame, k: int = 30) -> DataFrame
     Only kept edges with non-zero similarity are returned.  When k is at
     least the number of films minus one, every edge is kept.
     """
-    n_films = films.agg(F.count(F.lit(1)).alias("_N"))
-    s = sims.crossJoin(F.broadcast(n_films))
-    per = Window.partitionBy("movie_id")
-    pos = s.filter(F.col("sim") > 0)
-    neg = s.filter(F.col("sim") < 0)
-    w_pos = per.orderBy(F.desc("sim"), F.asc("neighbour_id"))
-    kept_pos = pos.withColumn("_r", F.row_number().over(w_pos)).filter(
-        (F.col("_r") <= k) | (F.col("_N") - 1 <= k))
-    counts = s.groupBy("movie_id").agg(
-        F.count_if(F.col("sim") > 0).alias("_n_pos"), F.count_if(F.col("sim") < 0).alias("_n_neg"))
-    neg_ranked = neg.join(counts, "movie_id").withColumn("_r", F.row_number().over(w_pos))
-    zeros = F.col("_N") - F.col("_n_pos") - F.col("_n_neg")
-    kept_neg = neg_ranked.filter((F.col("_n_pos") + zeros + F.col("_r") <= k) | (F.col("_N") - 1 <= k))
-    cols = ["movie_id", "neighbour_id", "sim"]
-    return kept_pos.select(*cols).unionByName(kept_neg.select(*cols))
+    n = films.count()
+    kept = n if n - 1 <= k else k
+    columns = ["movie_id", "neighbour_id", "sim"]
+    place = F.row_number().over(Window.partitionBy("movie_id").orderBy(F.desc("sim"), "neighbour_id"))
+    positive = sims.where("sim > 0").withColumn("place", place).where(F.col("place") <= kept).select(*columns)
+    # negative ones follow all others, so they only count where there are few others
+    negative = sims.where("sim < 0")
+    others = negative.groupBy("movie_id").agg((F.lit(n) - F.count("*")).alias("others")).where(F.col("others") < kept)
+    negative = negative.join(others, "movie_id").withColumn("place", place).where(F.col("others") + F.col("place") <= kept).select(*columns)
+    return positive.unionByName(negative)

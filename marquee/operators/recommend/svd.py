@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import StorageLevel
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,7 +35,7 @@ EXTRA = 10
 #: Relative change of the singular values at which they count as settled.
 SETTLED = 1e-10
 #: Users and films scored together.
-USER_BLOCK, FILM_BLOCK = 1024, 2048
+USER_BLOCK, FILM_BLOCK = 1024, 1024
 
 
 def _saved(df: DataFrame) -> DataFrame:
@@ -204,41 +204,103 @@ def svd_predict(pairs: DataFrame, users: DataFrame, films: DataFrame, mu: DataFr
     return out.withColumn("prediction", pred).drop("m_u", "m_i", "p", "q", "mu")
 
 
+def _blocks(rows: DataFrame, key: str, level: str, vector: str, order: list[Column], size: int) -> DataFrame:
+    """Rows in the given order, cut into blocks: (block, ids, levels, vectors, top_level, top_norm).
+
+    Neighbours in the order share a block, so its greatest level and vector
+    length bound all its rows closely.
+    """
+    parts = max(1, min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-rows.count() // size)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for at in range(0, batch.num_rows, size):
+                part = batch.slice(at, size)
+                ids, levels = (part.column(c).to_numpy() for c in (key, level))
+                x = _matrix(part.column(vector))
+                one = lambda v: pa.array([v.ravel().tolist()])
+                yield pa.record_batch([pa.array([number]), one(ids), pa.array([levels.tolist()], pa.list_(pa.float64())), pa.array([x.ravel().tolist()], pa.list_(pa.float64())),
+                                       pa.array([levels.max()]), pa.array([np.sqrt((x * x).sum(axis=1)).max()])],
+                                      ["block", "ids", "levels", "vectors", "top_level", "top_norm"])
+                number += 1
+
+    sorted_rows = rows.select(F.col(key).cast("long"), F.col(level).cast("double"), vector).repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    return _saved(sorted_rows.mapInArrow(run, "block long, ids array<long>, levels array<double>, vectors array<double>, top_level double, top_norm double"))
+
+
+def promising(users: DataFrame, films: pd.DataFrame, first: bool) -> DataFrame:
+    """(ub, fb): pairs of a user block and a film block that may hold a wanted film.
+
+    ``users`` has block, top_norm and least, the lift over the user's mean that
+    a film needs.  No film of a block lifts a user by more than the block's
+    greatest lift plus the product of the greatest lengths.  With ``first``,
+    only each user block's most promising film block is returned, else all
+    others that can reach ``least``.
+    """
+    fb, lift, norm = (films[c].to_numpy() for c in ("block", "top_level", "top_norm"))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for row in pdf.itertuples(index=False):
+                most = lift + row.top_norm * norm
+                best = most.argmax()
+                chosen = np.array([best]) if first else np.setdiff1d(np.flatnonzero(most >= row.least), [best])
+                yield pd.DataFrame({"ub": row.block, "fb": fb[chosen]})
+
+    return users.select("block", "top_norm", "least").mapInPandas(run, "ub long, fb long")
+
+
 def svd_top_n(centred: DataFrame, users: DataFrame, films: DataFrame, mu: float, p: DataFrame,
-              q: DataFrame, n: int = 10, digits: int = 6) -> DataFrame:
-    """Each known user's n best unseen films by unclipped SVD score.
+              q: DataFrame, n: int = 10, digits: int = 6, keep_seen: bool = False) -> DataFrame:
+    """Each known user's n best films by unclipped SVD score, without the films they rated unless ``keep_seen``.
 
-    A block of users meets a block of films in one task, which passes on n
-    films per user; the best of all blocks are ranked by Spark.  Scores equal
+    Users with factors of similar length and films of similar length and mean
+    rating form blocks.  Each user block first meets the film block that
+    promises most.  The n-th best scores found there rule out every film block
+    whose upper bound lies below them; only the others are scored.  Scores equal
     to ``digits`` places tie; ties go to the smaller id.
     """
-    n_ub, n_fb = -(-max(1, users.count()) // USER_BLOCK), -(-max(1, films.count()) // FILM_BLOCK)
-    ub = F.pmod(F.xxhash64(F.col("user_id").cast("long")), F.lit(n_ub)).alias("ub")
-    fb = F.pmod(F.xxhash64(F.col("movie_id").cast("long")), F.lit(n_fb)).alias("fb")
-    every = lambda blocks: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))
-    rows = users.join(p, "user_id").groupBy(ub).agg(F.collect_list(F.struct("user_id", "m_u", "p")).alias("m")).select(
-        "ub", F.col("m.user_id").alias("user"), F.col("m.m_u").alias("m_u"), F.flatten("m.p").alias("p"), every(n_fb).alias("fb"))
-    columns = films.join(q, "movie_id").groupBy(fb).agg(F.collect_list(F.struct("movie_id", "m_i", "q")).alias("m")).select(
-        "fb", F.col("m.movie_id").alias("film"), F.col("m.m_i").alias("m_i"), F.flatten("m.q").alias("q"), every(n_ub).alias("ub"))
-    seen = centred.groupBy(ub, fb).agg(F.collect_list(F.struct("user_id", "movie_id")).alias("m")).select(
-        "ub", "fb", F.col("m.user_id").alias("by"), F.col("m.movie_id").alias("seen"))
+    length = lambda v: F.sqrt(F.aggregate(v, F.lit(0.0), lambda total, x: total + x * x))
+    rows = _blocks(users.join(p, "user_id"), "user_id", "m_u", "p", [length("p"), F.col("user_id")], USER_BLOCK)
+    lifts = films.join(q, "movie_id").withColumn("lift", F.col("m_i") - F.lit(mu))
+    columns = _blocks(lifts, "movie_id", "lift", "q", [F.floor(F.log2(length("q") + 1e-9)).desc(), F.desc("lift"), F.col("movie_id")], FILM_BLOCK)
+    bounds = columns.select("block", "top_level", "top_norm").toPandas()  # three numbers for each block of films
+    by = rows.select(F.col("block").alias("ub"), F.explode("ids").alias("user_id"))
+    of = columns.select(F.col("block").alias("fb"), F.explode("ids").alias("movie_id"))
+    seen = centred.limit(0) if keep_seen else centred
+    seen = seen.select("user_id", "movie_id").join(by, "user_id").join(of, "movie_id").groupBy("ub", "fb").agg(
+        F.collect_list("user_id").alias("by"), F.collect_list("movie_id").alias("seen"))
+    if len(bounds) > 1:  # read twice
+        seen = _saved(seen)
 
     def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for row in pdf.itertuples(index=False):
                 by_user, by_film = np.argsort(row.user), np.argsort(row.film)
-                user, film = row.user[by_user], row.film[by_film]
+                user, film, own = row.user[by_user], row.film[by_film], row.m_u[by_user]
                 left, right = row.p.reshape(len(user), -1)[by_user], row.q.reshape(len(film), -1)[by_film]
-                score = row.m_u[by_user][:, None] + (row.m_i[by_film] - mu) + left @ right.T
+                score = own[:, None] + row.lift[by_film] + left @ right.T
                 if row.seen is not None:
                     score[np.searchsorted(user, row.by), np.searchsorted(film, row.seen)] = -np.inf
                 first = np.argsort(-np.round(score, digits), axis=1, kind="stable")[:, :n]
                 found = np.take_along_axis(score, first, axis=1)
-                out = pd.DataFrame({"user_id": np.repeat(user, first.shape[1]), "movie_id": film[first].ravel(), "score": found.ravel()})
+                least = (found[:, -1] - own).min() if first.shape[1] == n else -np.inf
+                out = pd.DataFrame({"ub": row.ub, "user_id": np.repeat(user, first.shape[1]), "movie_id": film[first].ravel(), "score": found.ravel(), "least": least})
                 yield out[np.isfinite(out["score"])].assign(place=lambda d: d["score"].round(digits))
 
-    found = rows.join(columns, ["ub", "fb"]).join(seen, ["ub", "fb"], "left").select("user", "m_u", "p", "film", "m_i", "q", "by", "seen").mapInPandas(
-        best, "user_id long, movie_id long, score double, place double")
+    def scored(pairs: DataFrame) -> DataFrame:
+        left = rows.select(F.col("block").alias("ub"), F.col("ids").alias("user"), F.col("levels").alias("m_u"), F.col("vectors").alias("p"))
+        right = columns.select(F.col("block").alias("fb"), F.col("ids").alias("film"), F.col("levels").alias("lift"), F.col("vectors").alias("q"))
+        met = pairs.join(left, "ub").join(right, "fb").join(seen, ["ub", "fb"], "left").select("ub", "user", "m_u", "p", "film", "lift", "q", "by", "seen")
+        return met.mapInPandas(best, "ub long, user_id long, movie_id long, score double, least double, place double")
+
+    found = scored(promising(rows.withColumn("least", F.lit(float("-inf"))), bounds, first=True))
+    if len(bounds) > 1:
+        found = _saved(found)
+        reached = found.groupBy(F.col("ub").alias("block")).agg((F.max("least") - 2 * 10.0**-digits).alias("least"))
+        rest = rows.select("block", "top_norm").join(reached, "block", "left").fillna(float("-inf"), ["least"])
+        found = found.union(scored(promising(rest, bounds, first=False)))
     order = Window.partitionBy("user_id").orderBy(F.desc("place"), "movie_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n).select(
         "user_id", F.col("rank").cast("int"), "movie_id", clip(F.col("score")).alias("score"))

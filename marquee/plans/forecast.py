@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import forecast as fc
 from marquee.plans.data import RatingData
-from marquee.plans.segment import model_store
+from marquee.plans.segment import job_releases
 from marquee.session import shared_root
 from marquee.sources.store import Store
 
@@ -108,15 +108,18 @@ def forecast_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fit_forecast(spark: SparkSession, folder: str, refit: bool = False) -> Store:
+    """The current forecast of these tables, or a new one (always with ``refit``)."""
+    return job_releases(spark, folder, "forecast_genre_popularity").current_or_new(
+        lambda store: _save_forecast(spark, folder, store), refit)
+
+
+def _save_forecast(spark: SparkSession, folder: str, store: Store) -> None:
     """The forecasting batch: history, comparison of three models, saved winner, forecast.
 
     The winner (lowest test log RMSE) is used as fitted on the train rows.
     Writes history, model_comparison, the winning model with its name, first
     year and feature order, next_features and forecast.
     """
-    store = model_store(spark, folder, "forecast_genre_popularity")
-    if store.is_complete() and not refit:
-        return store
     d = ForecastData(spark, folder)
     history = store.write("history", d.history)
     fitted, metrics = {}, None
@@ -129,7 +132,7 @@ def fit_forecast(spark: SparkSession, folder: str, refit: bool = False) -> Store
     best = comparison.filter("is_best").first()["model"]
     first_year = history.agg(F.min(F.year("period"))).first()[0]
     if best == "forest":
-        fitted[best].write().overwrite().save(store.path("model_forest"))
+        fitted[best].save(store.path("model_forest"))
         params = None
     else:
         params = fitted[best]
@@ -137,8 +140,6 @@ def fit_forecast(spark: SparkSession, folder: str, refit: bool = False) -> Store
                                "linear": params})
     nxt = store.write("next_features", fc.next_quarter_features(history))
     store.write("forecast", fc.forecast_rows(nxt, predict_saved(spark, store, nxt), history, best))
-    store.mark_complete()
-    return store
 
 
 def predict_saved(spark: SparkSession, store: Store, rows: DataFrame) -> DataFrame:

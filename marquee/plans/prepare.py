@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marquee.operators import clean, explore
 from marquee.operators.recommend import popular
 from marquee.plans.data import RatingData
+from marquee.sources.store import Releases, Store
 
 
 def filter_rating_range(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,13 +114,18 @@ def popular_films_approx(spark: SparkSession, folder: str, n: int = 10) -> DataF
 def run_prepare(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
     """The cleaning batch: clean tables, train and test splits, audit and missing-value report.
 
-    Every output is replaced whole on a rerun.  Returns the stacked missing
+    Each run publishes a new release of all outputs, below ``out_root`` if given.  Returns the stacked missing
     report of the raw and clean tables, as written (CSV with a header).
     """
-    from marquee.plans.segment import model_store
-    from marquee.sources.store import Store
+    from marquee.plans.segment import job_releases
 
-    store = Store(spark, out_root) if out_root else model_store(spark, folder, "prepare_clean_tables")
+    releases = Releases(spark, out_root) if out_root else job_releases(spark, folder, "prepare_clean_tables")
+    store = releases.current_or_new(lambda store: _save_clean_tables(spark, folder, store), renew=True)
+    return store.read("missing_report", fmt="csv", header="true",
+                      schema="dataset string, column string, n_missing bigint, pct_missing double, n_rows bigint")
+
+
+def _save_clean_tables(spark: SparkSession, folder: str, store: Store) -> None:
     d = RatingData(spark, folder)
     films_clean = clean.parse_film_titles(d.films).join(clean.film_genre_flags(d.films), "movie_id")
     outputs = {
@@ -138,8 +144,6 @@ def run_prepare(spark: SparkSession, folder: str, out_root: str | None = None) -
     cleaned = [(f"{name}.clean", df) for name, df in outputs.items()]
     report = clean.missing_report(raw + cleaned)
     store.write("missing_report", report.coalesce(1), fmt="csv", header="true")
-    return store.read("missing_report", fmt="csv", header="true",
-                      schema="dataset string, column string, n_missing bigint, pct_missing double, n_rows bigint")
 
 
 def prepare_clean_tables(spark: SparkSession, folder: str) -> DataFrame:

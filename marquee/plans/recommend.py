@@ -7,12 +7,13 @@ cosine of raw ratings and by adjusted cosine of centred ratings).
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.operators import features
 from marquee.operators.clean import seeded_sample
 from marquee.operators.recommend import cells as C
 from marquee.operators.recommend import evaluate as E
@@ -21,11 +22,15 @@ from marquee.operators.recommend import popular
 from marquee.operators.recommend import similarity as S
 from marquee.operators.recommend import svd as V
 from marquee.plans.data import RatingData
-from marquee.plans.segment import model_store
-from marquee.sources.store import Store
+from marquee.plans.segment import FeatureData, job_releases
+from marquee.session import fresh_dir
+from marquee.sources.store import Releases, Store
 
 MODELS = ("svd", "knn_cosine", "knn_pearson")
 MODES = {"knn_cosine": "cosine", "knn_pearson": "pearson"}
+PROFILE = ("gender", "age", "occupation", "top_watched", "top_rated")
+#: What each similarity mode multiplies: ratings as given, or less their user's mean.
+VALUES = {"cosine": "rating", "pearson": "c"}
 
 
 class RecData(RatingData):
@@ -56,19 +61,14 @@ class RecData(RatingData):
         return C.centred_cells(self.cells, self.users).persist(StorageLevel.MEMORY_AND_DISK)
 
     def similarity(self, mode: str) -> DataFrame:
-        if mode == "cosine":
-            return self._cosine
-        if mode == "pearson":
-            return self._adjusted
-        raise ValueError(f"unknown similarity mode {mode!r}")
+        if mode not in VALUES:
+            raise ValueError(f"unknown similarity mode {mode!r}")
+        return S.cosine_from_products(self.products, S.column_norms(self.centred, VALUES[mode]), VALUES[mode])
 
     @cached_property
-    def _cosine(self) -> DataFrame:
-        return S.item_similarity(self.cells, "rating").persist(StorageLevel.MEMORY_AND_DISK)
-
-    @cached_property
-    def _adjusted(self) -> DataFrame:
-        return S.item_similarity(self.centred, "c").persist(StorageLevel.MEMORY_AND_DISK)
+    def products(self) -> DataFrame:
+        """Products of raw and of centred ratings, from one pass for both modes."""
+        return S.column_products(self.centred, ["rating", "c"]).persist(StorageLevel.MEMORY_AND_DISK)
 
     def edges(self, mode: str, k: int = 30) -> DataFrame:
         return S.item_neighbours(self.similarity(mode), self.films_known, k)
@@ -98,14 +98,14 @@ class RecData(RatingData):
             raise ValueError(f"unknown model {model!r}")
         return K.knn_predict(pairs, self.edges(mode), self.centred, self.users, self.films_known, self.mu)
 
-    def top_n(self, model: str, n: int = 10) -> DataFrame:
+    def top_n(self, model: str, n: int = 10, keep_seen: bool = False) -> DataFrame:
         if model == "svd":
-            return V.svd_top_n(self.centred, self.users, self.films_known, self.mu_value, self.p, self.q, n)
+            return V.svd_top_n(self.centred, self.users, self.films_known, self.mu_value, self.p, self.q, n, keep_seen=keep_seen)
         mode = MODES.get(model)
         if mode is None:
             raise ValueError(f"unknown model {model!r}")
         return K.knn_top_n(self.centred, self.edges(mode), self.users, self.films_known, n,
-                           order=self.film_positions)
+                           order=self.film_positions, keep_seen=keep_seen)
 
     def titled(self, model: str, n: int = 10, lists: DataFrame | None = None) -> DataFrame:
         return popular.with_titles(self.top_n(model, n) if lists is None else lists, self.titles).select(
@@ -132,16 +132,20 @@ class SavedRecommenders(RecData):
 
 def trained(spark: SparkSession, folder: str) -> RecData:
     """The models last trained on these tables, or new ones if none are saved."""
-    store = model_store(spark, folder, "train_recommenders")
-    return SavedRecommenders(spark, folder, store) if store.is_complete() else RecData(spark, folder)
+    store = job_releases(spark, folder, "train_recommenders").current()
+    return SavedRecommenders(spark, folder, store) if store else RecData(spark, folder)
 
 
 def interactions(spark: SparkSession, folder: str) -> DataFrame:
     """Train cells; the known user and film ids are saved beside them."""
     cells = RecData(spark, folder).cells
-    store = model_store(spark, folder, "interactions")
-    store.write("known_users", C.known_users(cells))
-    store.write("known_films", C.known_films(cells))
+
+
+    def save(store: Store) -> None:
+        store.write("known_users", C.known_users(cells))
+        store.write("known_films", C.known_films(cells))
+
+    job_releases(spark, folder, "interactions").current_or_new(save, renew=True)
     return cells
 
 
@@ -149,19 +153,20 @@ def rating_biases(spark: SparkSession, folder: str) -> DataFrame:
     return C.rating_biases(RecData(spark, folder).cells)
 
 
-def _save_svd(store: Store, d: RecData) -> DataFrame:
-    """Save the means and factors that scoring needs; returns the singular values."""
+def _save_svd(store: Store, d: RecData) -> None:
+    """Save the means and factors that scoring needs, and the singular values."""
     store.write("user_means", d.users.select("user_id", "m_u"))
     store.write("film_means", d.films_known.select("movie_id", "m_i"))
     store.write("global_mean", d.mu)
     store.write("svd_user_factors", d.p)
     store.write("svd_film_factors", d.q)
-    return store.write("svd_singular_values", V.singular_values(d.spark, d.svd))
+    store.write("svd_singular_values", V.singular_values(d.spark, d.svd))
 
 
 def svd_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Singular values of a new fit, whose factors and means are saved."""
-    return _save_svd(model_store(spark, folder, "svd_fit"), RecData(spark, folder))
+    store = job_releases(spark, folder, "svd_fit").current_or_new(lambda store: _save_svd(store, RecData(spark, folder)), renew=True)
+    return store.read("svd_singular_values")
 
 
 def svd_predict(spark: SparkSession, folder: str) -> DataFrame:
@@ -210,7 +215,9 @@ def recommend_with_titles(spark: SparkSession, folder: str, models=MODELS) -> Da
     for m in models:
         part = d.titled(m)
         out = part if out is None else out.unionByName(part)
-    return out if out is None else model_store(spark, folder, "recommend_with_titles").write("top_lists", out)
+    if out is None:
+        return None
+    return job_releases(spark, folder, "recommend_with_titles").current_or_new(lambda store: store.write("top_lists", out), renew=True).read("top_lists")
 
 
 def known_users(spark: SparkSession, folder: str, n: int = 8) -> DataFrame:
@@ -223,8 +230,10 @@ def recommend_for_users(spark: SparkSession, folder: str, model: str = "svd", n:
     """Answer a batch of user-id requests: the model's list, else the popular list.
 
     By default the requests are every rater plus the ids found only in the
-    ratings (unknown users).  Rows with found = false carry the popular list.
-    Models saved by ``train_recommenders`` are used as they are.
+    ratings (unknown users).  Rows with found = true also tell the requester's
+    gender, age group, occupation and top genres; those with found = false carry
+    the popular list and no profile.  Models saved by ``train_recommenders`` are
+    used as they are.
     """
     d = trained(spark, folder)
     if requests is None:
@@ -234,8 +243,10 @@ def recommend_for_users(spark: SparkSession, folder: str, model: str = "svd", n:
     missing = requests.join(lists.select("user_id").distinct(), "user_id", "left_anti")
     fallback = missing.crossJoin(F.broadcast(popular.popular_top_n(d.star_clean, d.titles, n))).select(
         "user_id", F.lit(False).alias("found"), "rank", "movie_id", "title", "year", "predicted_rating")
+    features_of = FeatureData(spark, folder)
+    profiles = features.user_profiles(features_of.clean_raters, features_of.user_features).select("user_id", *PROFILE)
     cols = ["user_id", "found", "rank", "movie_id", "title", "year", "predicted_rating"]
-    return found.select(*cols).unionByName(fallback.select(*cols))
+    return found.select(*cols).join(profiles, "user_id", "left").unionByName(fallback.select(*cols), allowMissingColumns=True)
 
 
 def rating_error(spark: SparkSession, folder: str) -> DataFrame:
@@ -272,16 +283,23 @@ def predicted_vs_actual(spark: SparkSession, folder: str, n: int = 5000, seed: i
     return out
 
 
-def fit_recommenders(spark: SparkSession, folder: str, refit: bool = False, example_users: int = 8) -> Store:
-    """Fit the three models on train, save their tables and the comparison report."""
-    store = model_store(spark, folder, "train_recommenders")
-    if store.is_complete() and not refit:
-        return store
-    d = RecData(spark, folder)
+def save_models(store: Store, d: RecData) -> None:
+    """Save all that the three models need to score, the users' centred ratings included."""
     _save_svd(store, d)
     store.write("centred_ratings", d.centred)
     for m, mode in MODES.items():
         store.write(f"{m}_edges", d.edges(mode))
+
+
+def fit_recommenders(spark: SparkSession, folder: str, refit: bool = False) -> Store:
+    """The current recommenders of these tables, or new ones (always with ``refit``)."""
+    return job_releases(spark, folder, "train_recommenders").current_or_new(lambda store: _save_recommenders(spark, folder, store), refit)
+
+
+def _save_recommenders(spark: SparkSession, folder: str, store: Store, example_users: int = 8) -> None:
+    """Fit the three models on train, save their tables and the comparison report."""
+    d = RecData(spark, folder)
+    save_models(store, d)
     pairs = d.test.select("user_id", "movie_id", "rating")
     fitted = SavedRecommenders(spark, folder, store)
     rows, lists = None, {}
@@ -302,24 +320,66 @@ def fit_recommenders(spark: SparkSession, folder: str, refit: bool = False, exam
         part = d.titled(m, lists=lists[m].join(examples, "user_id", "left_semi"))
         titled = part if titled is None else titled.unionByName(part)
     store.write("top10_examples", titled)
-    store.mark_complete()
-    return store
 
 
 def train_recommenders(spark: SparkSession, folder: str) -> DataFrame:
     return fit_recommenders(spark, folder, refit=True).read("comparison")
 
 
+def knn_similarity_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out error and hit rate of the item neighbours by cosine and by Pearson similarity, from the saved comparison."""
+    rows = fit_recommenders(spark, folder).read("comparison").where(F.col("model").isin(list(MODES)))
+    similarity = F.create_map(*(F.lit(x) for pair in MODES.items() for x in pair))[F.col("model")]
+    report = rows.select(similarity.alias("similarity"), "rmse", "mae", "hit_rate_at_10")
+    store = job_releases(spark, folder, "knn_similarity_comparison").current_or_new(lambda store: store.write("report", report), renew=True)
+    return store.read("report")
+
+
+def answers_with_seen(d: SavedRecommenders, model: str, n: int = 10) -> DataFrame:
+    """Each known user's n best films by a saved model, films they have rated included and marked ``seen``."""
+    rated = d.centred.select("user_id", "movie_id", F.lit(True).alias("seen"))
+    lists = d.top_n(model, n, keep_seen=True).join(rated, ["user_id", "movie_id"], "left").fillna(False, ["seen"])
+    return popular.with_titles(lists, d.titles).select(
+        F.lit(model).alias("model"), "user_id", "rank", "movie_id", "title", F.col("year").cast("smallint").alias("year"), "seen",
+        F.col("score").alias("predicted_rating"))
+
+
+def recommend_from_saved_models(spark: SparkSession, folder: str, models=MODELS, n: int = 10) -> DataFrame:
+    """Every known user's list from each saved recommender, films they have rated allowed.
+
+    All scores come from the saved tables; models are only fitted if these
+    tables have none yet.  An unknown model name fails.
+    """
+    d = SavedRecommenders(spark, folder, fit_recommenders(spark, folder))
+    return reduce(DataFrame.unionByName, (answers_with_seen(d, m, n) for m in models))
+
+
+def release_recommenders(spark: SparkSession, folder: str) -> DataFrame:
+    """Retrain recommenders in use, then return to the earlier ones: what a reader gets at each stage.
+
+    The first release is fitted on the train rows, the second on all clean
+    ratings.  Readers open whichever release is current.
+    """
+    releases = Releases(spark, fresh_dir(spark, "marquee", "release_recommenders"))
+
+    def served(stage: str) -> list[tuple]:
+        number, d = releases.current_number(), SavedRecommenders(spark, folder, releases.current())
+        users, films, mean = d.users.count(), d.films_known.count(), d.mu_value
+        return [(stage, model, number, users, films, mean) for model in MODELS]
+
+    releases.current_or_new(lambda store: save_models(store, RecData(spark, folder)), renew=True)
+    rows = served("first")
+    everything = RecData(spark, folder)
+    everything.train = everything.star_clean
+    releases.current_or_new(lambda store: save_models(store, everything), renew=True)
+    rows += served("second")
+    releases.go_back(1)
+    rows += served("returned")
+    return spark.createDataFrame(rows, "stage string, model string, release int, n_users long, n_films long, mean_rating double")
+
+
 def recommend_for_users_with_profiles(spark: SparkSession, folder: str, model: str = "svd", n: int = 10,
                                       requests: DataFrame | None = None) -> DataFrame:
-    """recommend_for_users plus the requester's profile (gender, age, occupation, top
-    genres) on rows with found = true; fallback rows carry a null profile."""
-    from marquee.operators import features
-    from marquee.plans.segment import FeatureData
-
+    """recommend_for_users with the requester's profile in one column, null on fallback rows."""
     answers = recommend_for_users(spark, folder, model, n, requests)
-    d = FeatureData(spark, folder)
-    profiles = features.user_profiles(d.clean_raters, d.user_features).select(
-        "user_id", F.struct("gender", "age", "occupation", "top_watched", "top_rated").alias("_p"))
-    return answers.join(profiles, "user_id", "left").withColumn(
-        "profile", F.when(F.col("found"), F.col("_p"))).drop("_p")
+    return answers.withColumn("profile", F.when(F.col("found"), F.struct(*PROFILE))).drop(*PROFILE)

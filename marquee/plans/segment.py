@@ -19,7 +19,7 @@ from marquee.functions.vocab import FEATURE_COLUMNS
 from marquee.operators import cluster, features
 from marquee.plans.data import RatingData
 from marquee.session import shared_root
-from marquee.sources.store import Store
+from marquee.sources.store import Releases, Store
 
 K_VALUES = tuple(range(2, 17))
 
@@ -63,9 +63,9 @@ def input_fingerprint(spark: SparkSession, folder: str) -> str:
     return digest.hexdigest()[:20]
 
 
-def model_store(spark: SparkSession, folder: str, job: str) -> Store:
-    """The store where ``job`` keeps its outputs for the current tables of ``folder``."""
-    return Store(spark, posixpath.join(shared_root(spark), "marquee", job, input_fingerprint(spark, folder)))
+def job_releases(spark: SparkSession, folder: str, job: str) -> Releases:
+    """The releases of what ``job`` saved for the current tables of ``folder``."""
+    return Releases(spark, posixpath.join(shared_root(spark), "marquee", job, input_fingerprint(spark, folder)))
 
 
 def user_genre_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,15 +111,13 @@ def pca_projection(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fit_segments(spark: SparkSession, folder: str, ks=K_VALUES, restarts: int = 10, refit: bool = False) -> Store:
-    """Run (or reuse) the segmentation: features, sweep, chosen k, model tables.
-
-    Writes to the job's store: user_features, scaler, k_sweep, centroids,
-    assignments, cluster_profiles and the feature order.  An existing
-    complete store for the same tables is reused unless ``refit``.
-    """
-    store = model_store(spark, folder, "segment_users")
-    if store.is_complete() and not refit:
-        return store
+    """The current segmentation of these tables, or a new one (always with ``refit``), the outlier scores included."""
+    return job_releases(spark, folder, "segment_users").current_or_new(
+        lambda store: _save_segments(spark, folder, store, ks, restarts, refit), refit)
+
+
+def _save_segments(spark: SparkSession, folder: str, store: Store, ks, restarts: int, refit: bool) -> None:
+    """Save user_features, scaler, k_sweep, centroids, assignments, cluster_profiles, the feature order and two reports."""
     d = FeatureData(spark, folder)
     feats = store.write("user_features", d.user_features)
     moments = features.column_moments(feats)
@@ -137,9 +135,7 @@ def fit_segments(spark: SparkSession, folder: str, ks=K_VALUES, restarts: int =
     store.write("variance_report", variance_report(feats))
     store.write("mutual_info_report", mutual_info(std, labels))
     std.unpersist()
-    fit_outliers(spark, folder)
-    store.mark_complete()
-    return store
+    fit_outliers(spark, folder, refit)
 
 
 def k_sweep(spark: SparkSession, folder: str) -> DataFrame:
@@ -185,11 +181,13 @@ def assign_partial_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def fit_outliers(spark: SparkSession, folder: str, refit: bool = False) -> Store:
     """Isolation forest on the standardised features: saves scaler, forest and scores."""
+    return job_releases(spark, folder, "isolation_outlier_scores").current_or_new(
+        lambda store: _save_outliers(spark, folder, store), refit)
+
+
+def _save_outliers(spark: SparkSession, folder: str, store: Store) -> None:
     from marquee.operators.diagnostics import isolation, outlier_flags
 
-    store = model_store(spark, folder, "isolation_outlier_scores")
-    if store.is_complete() and not refit:
-        return store
     d = FeatureData(spark, folder)
     feats = store.write("user_features", d.user_features)
     moments = features.column_moments(feats)
@@ -204,8 +202,6 @@ def fit_outliers(spark: SparkSession, folder: str, refit: bool = False) -> Store
     store.write("outliers", flagged.select("user_id", "anomaly_score", "is_outlier"))
     store.write_json("threshold", {"threshold": threshold, "contamination": 0.05})
     pts.unpersist()
-    store.mark_complete()
-    return store
 
 
 def isolation_outlier_scores(spark: SparkSession, folder: str) -> DataFrame:

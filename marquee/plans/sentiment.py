@@ -16,7 +16,7 @@ from marquee.operators.clean import clean_film_tags, random_split
 from marquee.operators.text import classifier as CL
 from marquee.operators.text import tfidf
 from marquee.plans.data import RatingData
-from marquee.plans.segment import model_store
+from marquee.plans.segment import job_releases
 from marquee.sources.store import Store
 
 TAG_COLUMNS = ["user_id", "movie_id", "tag", "timestamp"]
@@ -98,10 +98,12 @@ def tfidf_union(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fit_sentiment(spark: SparkSession, folder: str, refit: bool = False) -> Store:
+    """The current tag classifier of these tables, or a new one (always with ``refit``)."""
+    return job_releases(spark, folder, "train_tag_sentiment").current_or_new(lambda store: _save_sentiment(spark, folder, store), refit)
+
+
+def _save_sentiment(spark: SparkSession, folder: str, store: Store) -> None:
     """Weak labels, seeded split, TF-IDF on train only, logistic fit, saved model and report."""
-    store = model_store(spark, folder, "train_tag_sentiment")
-    if store.is_complete() and not refit:
-        return store
     d = TagData(spark, folder)
     split = d.split
     train = split.filter(F.col("split") == "train")
@@ -118,8 +120,6 @@ def fit_sentiment(spark: SparkSession, folder: str, refit: bool = False) -> Stor
         F.when(F.col("p_positive") > 0.5, "positive").otherwise("negative").alias("predicted"), "p_positive")
     preds = store.write("test_predictions", preds)
     store.write("report", CL.classification_report(preds))
-    store.mark_complete()
-    return store
 
 
 def sentiment_classifier_train(spark: SparkSession, folder: str) -> DataFrame:

@@ -158,3 +158,35 @@ def test_error_and_hit_rate_by_hand(spark):
     lists = spark.createDataFrame([(1, 1, 2), (2, 1, 1), (2, 2, 3)], "user_id long, movie_id long, rank int")
     h = E.hit_rate(lists, test, users, films, "x", k=2).first()
     assert h["n_eval_users"] == 2 and h["hit_rate"] == 0.5
+
+
+@pytest.mark.parametrize("chunk", [2, 7, 1000])
+def test_products_of_chunks_equal_the_dense_product(spark, chunk):
+    rng = np.random.default_rng(11)
+    rows = [(u, 7 * i, float(rng.integers(1, 6)), float(rng.normal())) for u in range(20) for i in range(40) if rng.random() < (1 if u == 3 else 0.2)]
+    cells = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, c double")
+    dense = np.zeros((3, 20, 40))
+    for u, i, r, c in rows:
+        dense[:, u, i // 7] = r, c, 1
+    want = [x.T @ x for x in dense]
+    got = S.column_products(cells, ["rating", "c"], chunk).collect()
+    assert len(got) == len({(r[0], r[1]) for r in got}) == (want[2] > 0).sum() - (want[2].diagonal() > 0).sum()
+    for i, j, rating, c in got:
+        assert i != j and abs(rating - want[0][i // 7, j // 7]) < 1e-9 and abs(c - want[1][i // 7, j // 7]) < 1e-9
+
+
+def test_no_row_holds_more_than_two_chunks(spark):
+    cells = spark.range(5000).selectExpr("1L as user_id", "id as movie_id", "1D as rating")
+    sizes = S.chunk_pairs(cells, ["rating"]).selectExpr("max(size(left) + coalesce(size(right), 0))", "count(*)").first()
+    assert sizes[0] < 2 * 2 * S.CHUNK and sizes[1] == 40 * 41 // 2
+
+
+@pytest.mark.parametrize("k", [1, 3, 6, 9, 30])
+def test_neighbour_lists_equal_a_full_ranking(spark, k):
+    rng = np.random.default_rng(2)
+    sim = np.round(rng.normal(size=(10, 10)), 1)
+    sim = np.triu(sim, 1) + np.triu(sim, 1).T
+    sims = spark.createDataFrame([(i, j, float(sim[i, j])) for i in range(10) for j in range(10) if i != j], "movie_id long, neighbour_id long, sim double")
+    kept = 10 if k >= 9 else k
+    want = {(i, j) for i in range(10) for j in sorted(range(10), key=lambda j: (-sim[i, j], j))[:kept] if sim[i, j]}
+    assert {(r[0], r[1]) for r in S.item_neighbours(sims, spark.range(10), k).collect()} == want
