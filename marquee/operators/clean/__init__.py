@@ -2,7 +2,7 @@
 
 from marquee.operators.clean.ratings import (
     filter_rating_range, in_range, drop_orphans, dedup_keep_last,
-    clean_star_ratings, clean_half_ratings, cleaning_audit,
+    clean_star_ratings, clean_half_ratings, cleaning_audit, rejected_lines,
 )
 from marquee.operators.clean.catalog import (
     clean_raters, parse_film_titles, film_genre_flags, clean_film_tags, clean_films,

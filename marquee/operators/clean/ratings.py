@@ -75,6 +75,38 @@ def clean_half_ratings(half: DataFrame) -> DataFrame:
     )
 
 
+def _left_out(rows: DataFrame, name: str, bounds, raters: DataFrame | None = None, films: DataFrame | None = None) -> DataFrame:
+    """Rows that cleaning one rating set leaves out, with the first reason that applies."""
+    orphan = F.lit(False)
+    for catalogue, key in ((raters, "user_id"), (films, "movie_id")):
+        if catalogue is not None:
+            known = catalogue.select(key, F.lit(True).alias(f"known_{key}")).distinct()
+            rows = rows.join(known, key, "left")
+            orphan = orphan | F.col(f"known_{key}").isNull()
+    wrong = ~F.coalesce(F.col("rating").between(*bounds), F.lit(False))
+    early = F.when(wrong, "bad_rating").when(orphan, "orphan")
+    # equal rows are counted and repeated at the end, so that one copy of the kept row can be taken away
+    counted = rows.select(*RATING_COLUMNS, early.alias("reason")).groupBy(*RATING_COLUMNS, "reason").agg(F.count("*").alias("n"))
+    last = counted.where("reason is null").groupBy("user_id", "movie_id").agg(F.max("seq").alias("last"))
+    joined = counted.join(last, ["user_id", "movie_id"], "left")
+    kept = F.col("reason").isNull() & (F.col("seq") == F.col("last"))
+    reason = F.coalesce("reason", F.when(kept, "copy").otherwise("superseded"))
+    times = F.col("n") - F.when(kept, 1).otherwise(0)
+    return joined.select(F.lit(name).alias("dataset"), "user_id", "movie_id", F.col("rating").cast("double").alias("rating"), "timestamp", "seq",
+                         reason.alias("reason"), F.explode(F.array_repeat(F.lit(0), times.cast("int"))).alias("copy")).drop("copy")
+
+
+def rejected_lines(star: DataFrame, half: DataFrame, raters: DataFrame, films: DataFrame) -> DataFrame:
+    """Every rating line that the clean tables lack, with the reason.
+
+    ``bad_rating``: null, NaN or out of range.  ``orphan``: unknown user or film
+    of a whole-star line.  ``superseded``: a later valid line rates the same
+    film.  ``copy``: a further copy of the line that is kept.  Per dataset,
+    these rows and the clean ones are as many as the lines read.
+    """
+    return _left_out(star, "star", STAR_RANGE, raters, films).unionByName(_left_out(half, "half", HALF_RANGE))
+
+
 def cleaning_audit(star: DataFrame, raters: DataFrame, films: DataFrame,
                    half: DataFrame, tags: DataFrame) -> DataFrame:
     """Rows entering, surviving each cleaning step and leaving, per source.

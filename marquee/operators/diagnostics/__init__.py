@@ -98,8 +98,40 @@ def digamma(x: Column) -> Column:
     return series - shift
 
 
+#: Values of a feature that one task sorts, as long as MAX_RANGES ranges are enough.
+RANGE_ROWS, MAX_RANGES = 200_000, 256
+
+
+def _in_ranges(points: DataFrame, rows: int, range_rows: int) -> DataFrame:
+    """Add ``cuts``, a feature's range borders, and ``range``, the number of borders below x."""
+    ranges = max(1, min(MAX_RANGES, -(-rows // range_rows)))
+    if ranges == 1:
+        return points.withColumn("cuts", F.array().cast("array<double>")).withColumn("range", F.lit(0))
+    cuts = points.groupBy("feature").agg(F.percentile_approx("x", [i / ranges for i in range(1, ranges)], 10_000).alias("cuts"))
+    # one row for each feature
+    return points.join(F.broadcast(cuts), "feature").withColumn("range", _range_of(F.col("x")))
+
+
+def _range_of(value: Column) -> Column:
+    return F.size(F.filter("cuts", lambda c: c < value))
+
+
+def _with_neighbours(points: DataFrame, k: int) -> DataFrame:
+    """The points, and in each range of a label the k nearest points of other ranges on both sides, marked ``guest``."""
+    own = Window.partitionBy("feature", "label", "range")
+    ends = points.select("feature", "label", "range", "x").withColumns({
+        "up": F.row_number().over(own.orderBy("x")), "down": F.row_number().over(own.orderBy(F.desc("x")))}).where(f"up <= {k} or down <= {k}")
+    # at most 2 k points of each range
+    border = ends.groupBy("feature", "label").agg(F.array_sort(F.collect_list(F.struct("range", "x"))).alias("ends"))
+    below = F.slice(F.reverse(F.filter("ends", lambda e: e["range"] < F.col("range"))), 1, k)
+    above = F.slice(F.filter("ends", lambda e: e["range"] > F.col("range")), 1, k)
+    guests = ends.select("feature", "label", "range").distinct().join(border, ["feature", "label"]).select(
+        "feature", "label", "range", F.explode(F.concat(below, above)).alias("end")).select("feature", "label", "range", "end.x", F.lit(True).alias("guest"))
+    return points.withColumn("guest", F.lit(False)).unionByName(guests, allowMissingColumns=True)
+
+
 def mutual_info(std_wide: DataFrame, labels: DataFrame, k: int = 3, seed: int = 42, top: int = 20,
-                columns=FEATURE_COLUMNS) -> DataFrame:
+                columns=FEATURE_COLUMNS, range_rows: int = RANGE_ROWS) -> DataFrame:
     """Top features by mutual information with a discrete label (nearest-neighbour estimator).
 
     For every feature: d_i is the distance to the k-th nearest point with the
@@ -107,32 +139,38 @@ def mutual_info(std_wide: DataFrame, labels: DataFrame, k: int = 3, seed: int =
     number of points closer than d_i, and MI = psi(N) + mean psi(k_i) -
     mean psi(N_label) - mean psi(m_i), floored at 0 (Ross, 2014).  Labels
     held by a single point are left out.  Tied values get a seeded jitter of
-    1e-10 times the feature's mean magnitude.  Counts come from running
-    window sums; nothing is gathered on the driver but the result.
+    1e-10 times the feature's mean magnitude.
+
+    A feature's values are cut into ranges that are sorted apart.  Ranges lend
+    each other the k points next to their borders, and counts of whole ranges
+    complete the running counts within one, so no task holds a whole feature.
     """
     long = to_long(std_wide, "x", columns).join(labels.select("user_id", F.col("cluster_id").alias("label")), "user_id")
     scale = long.groupBy("feature").agg(F.greatest(F.lit(1.0), F.avg(F.abs("x"))).alias("_s"))
     jitter = (F.xxhash64(F.lit(seed), "feature", "user_id").cast("double") / F.lit(2.0 ** 63))
-    pts = long.join(F.broadcast(scale), "feature").withColumn("x", F.col("x") + F.lit(1e-10) * F.col("_s") * jitter)
+    pts = long.join(F.broadcast(scale), "feature").withColumn("x", F.col("x") + F.lit(1e-10) * F.col("_s") * jitter).drop("_s")
     label_n = pts.groupBy("feature", "label").agg(F.count(F.lit(1)).alias("n_label"))
     pts = pts.join(label_n, ["feature", "label"]).filter(F.col("n_label") > 1)
     pts = pts.withColumn("k_i", F.least(F.lit(k), F.col("n_label") - 1))
-    w = Window.partitionBy("feature", "label").orderBy("x")
+    pts = _in_ranges(pts, std_wide.count(), range_rows).persist(StorageLevel.MEMORY_AND_DISK)
+
+    w = Window.partitionBy("feature", "label", "range").orderBy("x")
     gaps = [F.abs(F.col("x") - F.lag("x", j).over(w)) for j in range(1, k + 1)]
     gaps += [F.abs(F.lead("x", j).over(w) - F.col("x")) for j in range(1, k + 1)]
-    with_gaps = pts.withColumn("_g", F.array_sort(F.filter(F.array(*gaps), lambda g: g.isNotNull())))
-    with_d = with_gaps.withColumn("d", F.element_at("_g", F.col("k_i").cast("int"))).drop("_g")
-    probes = with_d.select("feature", "user_id", (F.col("x") + F.col("d")).alias("v"), F.lit(0).alias("kind"))
-    probes = probes.unionByName(
-        with_d.select("feature", "user_id", (F.col("x") - F.col("d")).alias("v"), F.lit(2).alias("kind")))
-    points = with_d.select("feature", "user_id", F.col("x").alias("v"), F.lit(1).alias("kind"))
-    run = Window.partitionBy("feature").orderBy("v", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counted = probes.unionByName(points).withColumn("_c", F.sum(F.when(F.col("kind") == 1, 1).otherwise(0)).over(run))
-    bounds = counted.filter(F.col("kind") != 1).groupBy("feature", "user_id").agg(
-        F.max(F.when(F.col("kind") == 0, F.col("_c"))).alias("_below_hi"),
-        F.max(F.when(F.col("kind") == 2, F.col("_c"))).alias("_upto_lo"))
-    m = bounds.select("feature", "user_id", (F.col("_below_hi") - F.col("_upto_lo")).alias("m"))
-    per = with_d.join(m, ["feature", "user_id"])
+    with_gaps = _with_neighbours(pts, k).withColumn("_g", F.array_sort(F.filter(F.array(*gaps), lambda g: g.isNotNull()))).where("not guest")
+    with_d = with_gaps.withColumn("d", F.element_at("_g", F.col("k_i").cast("int"))).drop("_g", "guest")
+    # at equal values, the upper end of an interval counts before the points and the lower end after them
+    ends = F.array(*(F.struct(v.alias("v"), F.lit(kind).alias("kind")) for v, kind in ((F.col("x") + F.col("d"), 0), (F.col("x"), 1), (F.col("x") - F.col("d"), 2))))
+    probes = with_d.select("feature", "user_id", "cuts", F.explode(ends).alias("e")).select("feature", "user_id", "e.*", _range_of(F.col("e.v")).alias("range"))
+    run = Window.partitionBy("feature", "range").orderBy("v", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = probes.withColumn("_c", F.sum(F.when(F.col("kind") == 1, 1).otherwise(0)).over(run)).where("kind != 1")
+    sizes = pts.groupBy("feature", "range").count()
+    lower = sizes.select("feature", F.col("range").alias("_r"), "count")
+    before = sizes.select("feature", "range").union(probes.select("feature", "range")).distinct().join(lower, "feature").groupBy("feature", "range").agg(
+        F.sum(F.when(F.col("_r") < F.col("range"), F.col("count")).otherwise(0)).alias("before"))
+    placed = counted.join(F.broadcast(before), ["feature", "range"]).withColumn("_c", F.col("_c") + F.col("before"))  # MAX_RANGES rows a feature at most
+    m = placed.groupBy("feature", "user_id").agg((F.max(F.when(F.col("kind") == 0, F.col("_c"))) - F.max(F.when(F.col("kind") == 2, F.col("_c")))).alias("m"))
+    per = pts.join(m, ["feature", "user_id"])
     mi = per.groupBy("feature").agg(
         F.count(F.lit(1)).alias("_n"), F.avg(digamma(F.col("k_i").cast("double"))).alias("_pk"),
         F.avg(digamma(F.col("n_label").cast("double"))).alias("_pl"),

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import genre_list, quarter_end, utc_date
+from marquee.operators.forecast import forest
 
 FEATURES = ("year_idx", "q_sin", "q_cos", "lag_1", "lag_2", "lag_4", "roll_mean_4")
 LAGS = (1, 2, 4)
@@ -154,7 +155,10 @@ def fit_linear(train: DataFrame, alpha: float = 0.0, features=FEATURES, target:
     coefficients when the design is rank deficient.  Returns a coefficient
     record: {"intercept", "coef", "features"}.
     """
-    x_mean, y_mean, sxx, sxy = _moments(train, features, target)
+    return _solved(*_moments(train, features, target), alpha, features)
+
+
+def _solved(x_mean, y_mean, sxx, sxy, alpha: float, features) -> dict:
     if alpha > 0:
         coef = np.linalg.solve(sxx + alpha * np.eye(len(features)), sxy)
     else:
@@ -163,6 +167,49 @@ def fit_linear(train: DataFrame, alpha: float = 0.0, features=FEATURES, target:
     return {"intercept": float(intercept), "coef": [float(c) for c in coef], "features": list(features)}
 
 
+def fit_linear_before(feats: DataFrame, periods, alphas=(0.0, 1.0), features=FEATURES, target: str = "n_ratings_log") -> dict:
+    """{(period, alpha): model} fitted on all rows before each period, from one pass over the rows.
+
+    Spark sums the second moments of every period; running sums over the
+    periods then give those of all rows before each cut.
+    """
+    columns = [*features, target]
+    centre = feats.agg(*(F.avg(F.col(c).cast("double")).alias(c) for c in columns)).first()
+    moved = [F.col(c).cast("double") - F.lit(centre[c]) for c in columns]
+    pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
+    rows = feats.groupBy("period").agg(F.count("*"), *(F.sum(m) for m in moved), *(F.sum(moved[i] * moved[j]) for i, j in pairs)).collect()
+    p, models = len(features), {}
+    for cut in periods:
+        total = np.sum([r[1:] for r in rows if r[0] < cut], axis=0, dtype=float)
+        n, sums, squares = total[0], total[1 : len(columns) + 1], np.zeros((len(columns), len(columns)))
+        for (i, j), s in zip(pairs, total[len(columns) + 1 :]):
+            squares[i, j] = squares[j, i] = s - sums[i] * sums[j] / n
+        mean = sums / n + [centre[c] for c in columns]
+        for alpha in alphas:
+            models[cut, alpha] = _solved(mean[:p], float(mean[p]), squares[:p, :p], squares[:p, p], alpha, features)
+    return models
+
+
+def walk_forward(feats: DataFrame, test_quarters: int = TEST_QUARTERS, min_periods: int = 8) -> DataFrame:
+    """Predict each of the latest quarters with models fitted on all rows before it.
+
+    Returns genre, period, n_ratings, n_ratings_log and the predictions
+    linear_log, ridge_log and forest_log.  Fails when there are
+    ``min_periods`` or fewer distinct periods.
+    """
+    periods = [r[0] for r in feats.select("period").distinct().orderBy("period").collect()]  # one for each calendar quarter
+    if len(periods) <= min_periods:
+        raise ValueError(f"only {len(periods)} distinct periods; more than {min_periods} are needed")
+    latest = periods[-test_quarters:]
+    linear, found = fit_linear_before(feats, latest), None
+    for cut in latest:
+        rows = predict_linear(feats.where(F.col("period") == F.lit(cut)), linear[cut, 0.0], "linear_log")
+        rows = predict_linear(rows, linear[cut, 1.0], "ridge_log").select("genre", "period", "n_ratings", "n_ratings_log", *FEATURES, "linear_log", "ridge_log")
+        rows = forest.predict_forest(rows, fit_forest(feats.where(F.col("period") < F.lit(cut))), "forest_log")
+        found = rows if found is None else found.unionByName(rows)
+    return found.drop(*FEATURES)
+
+
 def predict_linear(df: DataFrame, model: dict, out: str = "predicted_log") -> DataFrame:
     expr = F.lit(model["intercept"])
     for c, b in zip(model["features"], model["coef"]):
@@ -170,30 +217,13 @@ def predict_linear(df: DataFrame, model: dict, out: str = "predicted_log") -> Da
     return df.withColumn(out, expr)
 
 
-def fit_forest(train: DataFrame, features=FEATURES, target: str = "n_ratings_log", trees: int = 200,
-               depth: int = 8, min_leaf: int = 4, seed: int = 42):
-    """Random forest on bootstrap samples, every feature tried at each split."""
-    from pyspark.ml import Pipeline
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.regression import RandomForestRegressor
-
-    from marquee.operators.sizing import cached_by_size
-
-    assembler = VectorAssembler(inputCols=list(features), outputCol="_x")
-    forest = RandomForestRegressor(
-        featuresCol="_x", labelCol=target, predictionCol="predicted_log", numTrees=trees, maxDepth=depth,
-        minInstancesPerNode=min_leaf, featureSubsetStrategy="all", subsamplingRate=1.0, bootstrap=True,
-        seed=seed, maxBins=64,
-    )
-    data = cached_by_size(train.select(*features, target))
-    try:
-        return Pipeline(stages=[assembler, forest]).fit(data)
-    finally:
-        data.unpersist()
+def fit_forest(train: DataFrame, features=FEATURES, target: str = "n_ratings_log") -> forest.Forest:
+    """200 trees on bootstrap samples, every feature and every value tried at each split."""
+    return forest.fit_forest(train, tuple(features), target)
 
 
-def predict_forest(df: DataFrame, model) -> DataFrame:
-    return model.transform(df).drop("_x")
+def predict_forest(df: DataFrame, model: forest.Forest) -> DataFrame:
+    return forest.predict_forest(df, model)
 
 
 def forecast_metrics(pred: DataFrame, model_name: str) -> DataFrame:

@@ -7,12 +7,13 @@ forecast-reading jobs take them from there.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import forecast as fc
+from marquee.operators.forecast.forest import Forest, forest_table
 from marquee.plans.data import RatingData
 from marquee.plans.segment import job_releases
 from marquee.session import shared_root
@@ -107,6 +108,23 @@ def forecast_metrics(spark: SparkSession, folder: str) -> DataFrame:
         fc.forecast_metrics(d.predictions("ridge")[0], "ridge"))
 
 
+def backtest_genre_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    """Walk-forward predictions of the last four quarters by all three models.
+
+    The log RMSE, log MAE and count MAPE of each model over these quarters and
+    the name of the best are saved with them.
+    """
+    def save(store: Store) -> None:
+        rows = store.write("predictions", fc.walk_forward(ForecastData(spark, folder).features.checkpoint()))
+        scored = [fc.forecast_metrics(rows.withColumns({"predicted_log": F.col(f"{m}_log"), "split": F.lit("test")}), m) for m in fc.MODEL_ORDER]
+        report = fc.select_model(reduce(DataFrame.unionByName, scored))
+        report = store.write("errors", report.select("model", "rmse_log_test", "mae_log_test", "mape_test", "is_best"))
+        store.write_json("best_model", {"model": report.where("is_best").first()["model"]})
+
+    shared_root(spark)
+    return job_releases(spark, folder, "backtest_genre_forecasts").current_or_new(save, renew=True).read("predictions")
+
+
 def fit_forecast(spark: SparkSession, folder: str, refit: bool = False) -> Store:
     """The current forecast of these tables, or a new one (always with ``refit``)."""
     return job_releases(spark, folder, "forecast_genre_popularity").current_or_new(
@@ -132,7 +150,7 @@ def _save_forecast(spark: SparkSession, folder: str, store: Store) -> None:
     best = comparison.filter("is_best").first()["model"]
     first_year = history.agg(F.min(F.year("period"))).first()[0]
     if best == "forest":
-        fitted[best].save(store.path("model_forest"))
+        store.write("model_forest", forest_table(spark, fitted[best]))
         params = None
     else:
         params = fitted[best]
@@ -146,9 +164,7 @@ def predict_saved(spark: SparkSession, store: Store, rows: DataFrame) -> DataFra
     """Score feature rows with the saved winning model."""
     meta = store.read_json("model")
     if meta["name"] == "forest":
-        from pyspark.ml import PipelineModel
-
-        return fc.predict_forest(rows, PipelineModel.load(store.path("model_forest")))
+        return fc.predict_forest(rows, Forest(tuple(meta["features"]), store.read("model_forest").toPandas()))
     return fc.predict_linear(rows, meta["linear"])
 
 

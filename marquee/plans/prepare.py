@@ -111,6 +111,15 @@ def popular_films_approx(spark: SparkSession, folder: str, n: int = 10) -> DataF
     return popular.popular_top_n_approx(RatingData(spark, folder).half_clean, n)
 
 
+def rejected_rating_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Rating lines that cleaning leaves out, with the reason, as written to a quarantine table."""
+    from marquee.plans.segment import job_releases
+
+    d = RatingData(spark, folder)
+    rows = clean.rejected_lines(d.star, d.half, d.raters, d.films)
+    return job_releases(spark, folder, "rejected_rating_lines").current_or_new(lambda store: store.write("quarantine", rows), renew=True).read("quarantine")
+
+
 def run_prepare(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
     """The cleaning batch: clean tables, train and test splits, audit and missing-value report.
 

@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from marquee.operators import forecast as fc
+from marquee.operators.forecast import forest
 
 
 def test_grid_fills_gaps_with_zero(spark):
@@ -77,3 +78,66 @@ def test_period_holdout_requires_history(spark):
     feats = spark.createDataFrame([("A", dt.date(2000, 3, 31))], "genre string, period date")
     with pytest.raises(ValueError):
         fc.period_holdout(feats)
+
+
+def split_by_hand(x, y, depth, min_leaf, node=1):
+    """Every feature and every value tried, one after the other."""
+    nodes, best = [], None
+    error = ((y - y.mean()) ** 2).sum()
+    for f in range(x.shape[1]) if node < 1 << depth else ():
+        for low, high in zip(np.unique(x[:, f]), np.unique(x[:, f])[1:]):
+            left = x[:, f] <= low
+            if min(left.sum(), (~left).sum()) >= min_leaf:
+                rest = ((y[left] - y[left].mean()) ** 2).sum() + ((y[~left] - y[~left].mean()) ** 2).sum()
+                if rest < error - 1e-9:
+                    best, error = (f, (low + high) / 2, left), rest
+    nodes.append((node, best[0] if best else -1, best[1] if best else 0.0, y.mean()))
+    if best:
+        nodes += split_by_hand(x[best[2]], y[best[2]], depth, min_leaf, 2 * node) + split_by_hand(x[~best[2]], y[~best[2]], depth, min_leaf, 2 * node + 1)
+    return nodes
+
+
+def test_a_tree_has_the_best_split_everywhere():
+    rng = np.random.default_rng(1)
+    x = np.column_stack([rng.normal(size=120), rng.integers(0, 5, 120), rng.normal(size=120)])
+    y = np.sin(2 * x[:, 0]) + 0.3 * x[:, 1] + rng.normal(scale=0.1, size=120)
+    assert np.allclose(sorted(forest.grow_tree(x, y, 5, 4)), sorted(split_by_hand(x, y, 5, 4)))
+
+
+def genre_rows(spark, quarters=24):
+    rng = np.random.default_rng(7)
+    ends = [r[0] for r in spark.sql(f"select last_day(add_months(date'2001-01-01', 3 * id + 2)) from range({quarters}) order by id").collect()]
+    rows = [(g, p, int(50 * (i + 2) + 30 * (q % 4) + rng.integers(0, 20)), 3.5) for i, g in enumerate("ABCDE") for q, p in enumerate(ends)]
+    return fc.forecast_features(spark.createDataFrame(rows, "genre string, period date, n_ratings long, mean_rating double"))
+
+
+def test_the_forest_predicts_the_mean_of_its_trees(spark):
+    held = fc.period_holdout(genre_rows(spark))
+    model = fc.fit_forest(held.where("split = 'train'"))
+    assert model.nodes["tree"].nunique() == 200 and (model.nodes["node"] < 512).all()
+    rows = fc.predict_forest(held, model).toPandas()
+    leaves = {(t, n): (f, c, v) for t, n, f, c, v in model.nodes[["tree", "node", "feature", "threshold", "value"]].itertuples(index=False)}
+    for r in rows.head(20).to_dict("records"):
+        found = []
+        for t in range(200):
+            n = 1
+            while leaves[t, n][0] >= 0:
+                n = 2 * n + (r[model.features[leaves[t, n][0]]] > leaves[t, n][1])
+            found.append(leaves[t, n][2])
+        assert abs(np.mean(found) - r["predicted_log"]) < 1e-9
+    y = rows["n_ratings_log"][rows["split"] == "train"]
+    assert rows["predicted_log"].between(y.min(), y.max()).all()
+    assert np.sqrt(((rows["predicted_log"] - rows["n_ratings_log"])[rows["split"] == "train"] ** 2).mean()) < 0.2
+
+
+def test_walk_forward_fits_on_earlier_quarters_only(spark):
+    feats = genre_rows(spark)
+    got = fc.walk_forward(feats).toPandas().sort_values(["period", "genre"], ignore_index=True)
+    assert len(got) == 20 and got["period"].nunique() == 4
+    for period, rows in got.groupby("period"):
+        before = feats.where(F.col("period") < F.lit(period))
+        y = before.agg(F.min("n_ratings_log"), F.max("n_ratings_log")).first()
+        assert rows["forest_log"].between(*y).all()
+        for name, alpha in (("linear_log", 0.0), ("ridge_log", 1.0)):
+            want = fc.predict_linear(feats.where(F.col("period") == F.lit(period)), fc.fit_linear(before, alpha)).toPandas().sort_values("genre")
+            assert np.allclose(rows[name], want["predicted_log"], atol=1e-8)

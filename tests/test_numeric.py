@@ -60,3 +60,26 @@ def test_mutual_info_ranks_informative_feature_first(spark):
     assert rows[0]["feature"] == "sig" and got["sig"] > 0.8 and got["noise"] < 0.1
     (d,) = spark.range(1).select(digamma(F.lit(1.0)).alias("a"), digamma(F.lit(10.0)).alias("b")).collect()
     assert abs(d["a"] + 0.5772156649) < 1e-9 and abs(d["b"] - 2.2517525891) < 1e-9
+
+
+def test_mutual_info_of_ranges_equals_all_comparisons(spark):
+    from marquee.operators.diagnostics import mutual_info
+
+    rng = np.random.default_rng(6)
+    y = np.array([0] * 150 + [1] * 90 + [2] * 3 + [3])
+    x = np.stack([y + rng.normal(size=len(y)), rng.normal(size=len(y)), np.where(y == 1, 5, rng.exponential(size=len(y)))], axis=1)
+    wide = spark.createDataFrame([(i, *map(float, r)) for i, r in enumerate(x)], "user_id long, a double, b double, c double")
+    lab = spark.createDataFrame([(i, int(c)) for i, c in enumerate(y)], "user_id long, cluster_id int")
+    psi = lambda n: -0.5772156649015329 + sum(1 / i for i in range(1, n))
+    used = np.flatnonzero(y < 3)
+    for range_rows in (10, 60, 1000):
+        got = {r["feature"]: r["mutual_info"] for r in mutual_info(wide, lab, columns=("a", "b", "c"), range_rows=range_rows).collect()}
+        for f, v in zip("ab", x.T):
+            total = psi(len(used))
+            for i in used:
+                own = np.sort(np.abs(v[(y == y[i])] - v[i]))[1:]
+                k = min(3, len(own))
+                total += (psi(k) - psi(len(own) + 1) - psi(int((np.abs(v[used] - v[i]) < own[k - 1]).sum()))) / len(used)
+            assert abs(got[f] - max(0.0, total)) < 0.01
+        first = got if range_rows == 10 else first
+        assert got.keys() == first.keys() and all(abs(got[f] - first[f]) < 1e-9 for f in got)
