@@ -147,6 +147,52 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(near).mapInArrow(run, "b long, a long").select("a", "b")
 
 
+def telling_shingles(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The shingles by which members of a hub's buckets can recognise copies: those that the hub lacks come first.
+
+    ``members`` has hub, node and component.  All members of a hub order their
+    shingles alike, so two sets that overlap by ``percent`` share one among the
+    first few of each.  The larger set needs more of them than the smaller, for
+    which those marked ``few`` are enough.
+    """
+    text = lambda name: sets.select(F.col("node").alias(name), F.col("text").alias(f"{name}_text"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (x for y in chunks(batches, "hub_text") for x in chunks([y], "node_text")):
+            (vh, oh, _), (vn, on, _) = (_sets(batch.column(f"{k}_text")) for k in ("hub", "node"))
+            row, shingle, place = [], [], []
+            for i in range(batch.num_rows):
+                own = vn[on[i] : on[i + 1]]
+                order = np.lexsort((mix(own, 9), np.isin(own, vh[oh[i] : oh[i + 1]])))
+                first = own[order[: len(own) - -(-percent * len(own) // 100) + 1]]
+                row.append(np.full(len(first), i))
+                shingle.append(first)
+                place.append(np.arange(len(first)))
+            row, place = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (row, place))
+            size = np.diff(on)[row]
+            few = place <= size - -(-2 * percent * size // (100 + percent))
+            yield pa.record_batch([*(batch.column(c).take(pa.array(row)) for c in ("hub", "node", "component")), _as_long(np.concatenate([np.zeros(0, np.uint64), *shingle])),
+                                   pa.array(size), pa.array(place), pa.array(few)], ["hub", "node", "component", "shingle", "size", "place", "few"])
+
+    rows = members.join(text("hub"), "hub").join(text("node"), "node").select("hub", "node", "component", "hub_text", "node_text")
+    return rows.mapInArrow(run, "hub long, node long, component long, shingle long, size long, place long, few boolean")
+
+
+def possible_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different components that share a telling shingle early enough to overlap by ``percent``.
+
+    Seen from the first shingle that two sets share, the rest of the shorter
+    remainder bounds their overlap.
+    """
+    found = saved(telling_shingles(members, sets, percent), "telling")
+    small, large = (found.select("hub", "shingle", *(F.col(c).alias(f"{k}_{c}") for c in ("node", "component", "size", "place", "few"))) for k in "ab")
+    left = F.least(F.col("a_size") - F.col("a_place"), F.col("b_size") - F.col("b_place"))
+    met = ((F.col("a_component") != F.col("b_component")) & (F.struct("a_size", "a_node") < F.struct("b_size", "b_node"))
+           & (left * (100 + percent) >= (F.col("a_size") + F.col("b_size")) * percent))
+    pairs = small.where("a_few").join(large, ["hub", "shingle"]).where(met)
+    return pairs.select(F.least("a_node", "b_node").alias("a"), F.greatest("a_node", "b_node").alias("b")).distinct()
+
+
 def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     """Group documents linked by a shingle similarity of ``percent`` or more.
 
@@ -158,9 +204,11 @@ def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     and the row is kept.
 
     Documents with equal sets are one node.  In each bucket every node meets
-    the one that shares most buckets with others; only nodes that end outside
-    their bucket's largest component are then compared with the rest of it, so
-    a group of copies isn't expanded into its pairs and no link is lost.
+    the hub, the one that shares most buckets with others.  Where a bucket's
+    nodes end in several components, those of different components are compared
+    if they share shingles that tell them from the hub.  So neither a group of
+    copies nor one of merely similar texts is expanded into its pairs, and no
+    link is lost.
     """
     rows = saved(sketches(docs), "sketches")
     nodes = rows.where("n_shingles > 0").groupBy("node").agg(F.min_by(F.struct("doc_id", "text_key", "n_shingles", "registers"), "text_key").alias("s")).select("node", "s.*")
@@ -172,7 +220,8 @@ def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     wanted = nodes.join(weight, "node").select("node", F.col("doc_id").alias("id"), F.col("text_key").alias("key"), "n_shingles", "registers")
     texts = docs.select(F.col("doc_id").cast("long"), "text").withColumn("text_key", F.xxhash64("text"))
     sets = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")))
-    sets = saved(sets.select("node", "n_shingles", "registers", "text"), "candidates")
+    # rows repeated with the same id and text are one candidate
+    sets = saved(sets.select("node", "n_shingles", "registers", "text").dropDuplicates(["node"]), "candidates")
 
     hubs = shared.join(weight, "node").groupBy("bucket").agg(F.max(F.struct("weight", "node")).alias("h")).select("bucket", F.col("h.node").alias("hub"))
     pair = lambda x, y: (F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))
@@ -180,11 +229,9 @@ def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     labels = connected(first)
 
     at = shared.join(labels, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
-    parts = at.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-    largest = parts.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("parts")).where("parts > 1")
-    split = at.join(largest.select("bucket", F.col("top.component").alias("top")), "bucket")
-    outside = split.where("component != top").select("bucket", F.col("node").alias("other"), F.col("component").alias("apart"))
-    across = split.join(outside, "bucket").where("component != apart").select(*pair("node", "other")).distinct()
+    divided = at.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    members = at.join(divided, "bucket").join(hubs, "bucket").select("hub", "node", "component").distinct()
+    across = possible_links(members, sets, percent)
     labels = connected(first.union(confirmed(across, sets, percent)))
 
     grouped = rows.drop("registers").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))

@@ -1,4 +1,5 @@
 import hashlib
+import random
 import re
 from collections import Counter
 
@@ -107,3 +108,24 @@ def test_one_document_of_each_group_stays(spark):
     ids = Counter(r["doc_id"] for r in left.collect())
     assert ids[1] == 1 and not {2, 3} & set(ids)
     assert ids[11] == 1 and ids[12] == 2 and ids[6] == ids[7] == ids[8] == 1
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+def test_groups_of_merely_similar_texts_lose_no_link(spark, percent):
+    r = random.Random(12)
+    template = words(90, 300).split()
+    fresh = iter(words(91, 60_000).split())
+    changed = lambda text, n: [next(fresh) if i in at else w for at in [set(r.sample(range(len(text)), n))] for i, w in enumerate(text)]
+    similar = [changed(template, r.choice([1, 3, 5, 8, 11, 14])) for _ in range(150)]
+    texts = similar + [changed(t, r.choice([0, 1, 2, 4])) for t in similar[:60]] + [t[: 300 - r.randrange(60)] for t in similar[:40]]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    rows += rows[:20]
+    got = near_copies.near_copies(documents(spark, rows), percent).select("doc_id", "component_id").collect()
+    sets = {i: {tuple(w[k : k + 5]) for k in range(len(w) - 4)} for i, w in ((i, t.split()) for i, t in rows)}
+    least = {i: i for i in sets}
+    links = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    while any(least[a] != least[b] for a, b in links):
+        for a, b in links:
+            least[a] = least[b] = min(least[a], least[b])
+    assert len(got) == len(rows) and {tuple(x) for x in got} == set(least.items())
+    assert 5 < len(set(least.values())) < 200
