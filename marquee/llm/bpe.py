@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from marquee.llm.arrays import chunks
 
 TOKENIZER = "word_bpe_49k.json"
-#: Strings below 64 characters that a codec remembers, each with its ids: about 20 MB.
-_CACHED = 80_000
+#: Strings below 64 characters that a codec remembers, each with its ids: about 60 MB.
+_CACHED = 250_000
 _BLOCK = 1 << 16
 _NEVER = 1 << 60
 

@@ -147,8 +147,22 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(near).mapInArrow(run, "b long, a long").select("a", "b")
 
 
+def widespread(sets: DataFrame, documents: int = 4096) -> np.ndarray:
+    """Shingles that several of a bounded number of candidates hold, sorted.
+
+    They only decide in which order shingles are looked at.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches):
+            yield pa.record_batch([_as_long(_sets(batch.column("text"))[0])], ["shingle"])
+
+    some = sets.select("node", "text").orderBy(F.xxhash64("node")).limit(documents).select("text")
+    found = some.mapInArrow(run, "shingle long").groupBy("shingle").count().where("count > 1").select("shingle").toPandas()
+    return np.sort(found["shingle"].to_numpy(dtype=np.int64).view(np.uint64))
+
+
 def telling_shingles(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The shingles by which members of a hub's buckets can recognise copies: those that the hub lacks come first.
+    """The shingles by which members of a hub's buckets can recognise copies: those that few others hold come first.
 
     ``members`` has hub, node and component.  All members of a hub order their
     shingles alike, so two sets that overlap by ``percent`` share one among the
@@ -156,6 +170,7 @@ def telling_shingles(members: DataFrame, sets: DataFrame, percent: int) -> DataF
     which those marked ``few`` are enough.
     """
     text = lambda name: sets.select(F.col("node").alias(name), F.col("text").alias(f"{name}_text"))
+    shared = sets.sparkSession.sparkContext.broadcast(widespread(sets))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (x for y in chunks(batches, "hub_text") for x in chunks([y], "node_text")):
@@ -163,7 +178,10 @@ def telling_shingles(members: DataFrame, sets: DataFrame, percent: int) -> DataF
             row, shingle, place = [], [], []
             for i in range(batch.num_rows):
                 own = vn[on[i] : on[i + 1]]
-                order = np.lexsort((mix(own, 9), np.isin(own, vh[oh[i] : oh[i + 1]])))
+                common = np.isin(own, vh[oh[i] : oh[i + 1]])
+                if len(shared.value):
+                    common |= shared.value[np.minimum(np.searchsorted(shared.value, own), len(shared.value) - 1)] == own
+                order = np.lexsort((mix(own, 9), common))
                 first = own[order[: len(own) - -(-percent * len(own) // 100) + 1]]
                 row.append(np.full(len(first), i))
                 shingle.append(first)
