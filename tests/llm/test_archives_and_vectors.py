@@ -1,4 +1,5 @@
 import base64
+import gzip
 import hashlib
 from collections import Counter
 
@@ -28,10 +29,30 @@ def test_archives_read_back_as_one_ordered_index(spark):
     assert archives.archive_and_index(docs.limit(0)).count() == 0
 
 
+def test_the_index_is_enough_to_fetch_a_record(spark, tmp_path):
+    path = str(tmp_path / "archives")
+    html = {i: f"<p>page {i % 7}</p>" * (1 + i % 7 * 900) for i in range(40)}
+    archives.write_archives(spark.createDataFrame([(i, f"http://a.example.com/{i}", h) for i, h in html.items()], "page_id long, url string, html string"), path)
+    index = archives.read_index(spark, path)
+    for row in index.where("page_id in (3, 6, 20)").collect():
+        with open(f"{path}/{row.archive}", "rb") as file:
+            file.seek(row.position)
+            fields, block = archives.parse_record(gzip.decompress(file.read(row.length)))
+        payload = block.partition(b"\r\n\r\n")[2].decode()
+        assert fields["WARC-Target-URI"] == f"http://a.example.com/{row.page_id}"
+        assert payload == ("" if row.page_id == 20 else html[row.page_id])
+        assert ("WARC-Profile" in fields) == (fields["WARC-Type"] == "revisit") == (row.page_id == 20)
+    fetched = archives.fetch_records(index.where("record_type = 'response'"), path).collect()
+    payloads = [archives.parse_record(bytes(r.record))[1].partition(b"\r\n\r\n")[2].decode() for r in fetched]
+    assert sorted(payloads) == sorted(html[i] for i in range(7))
+
+
 def test_loser_tree_merges_any_number_of_runs():
     for k in range(6):
         runs = [sorted((i * 7 + j * j) % 50 for i in range(j * 3)) for j in range(k)]
         assert list(archives.merge_runs(runs, key=lambda x: x)) == sorted(x for r in runs for x in r)
+        dealt = [x for r in runs for x in r]
+        assert list(archives.merge_runs(archives.ascending_runs(dealt, key=lambda x: x), key=lambda x: x)) == sorted(dealt)
 
 
 def test_near_vectors_match_all_pairs(spark):
