@@ -74,3 +74,18 @@ def ratings_per_month(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy(month_start(utc_date("timestamp")).alias("month")).agg(
         F.count(F.lit(1)).alias("n")
     )
+
+
+def film_reception(titles: DataFrame, ratings: DataFrame, opinions: DataFrame) -> DataFrame:
+    """One row per film: its ratings beside the labels ('positive', 'negative') of the opinions in its tags.
+
+    Films without ratings or opinions have counts of 0 and null means.  Both
+    sides are reduced to a row per film before they meet the catalogue.
+    """
+    rated = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_ratings"), F.avg(F.col("rating").cast("double")).alias("mean_rating"))
+    told = opinions.groupBy("movie_id").agg(*(F.count_if(F.col("sentiment") == s).alias(f"n_{s}") for s in ("positive", "negative")))
+    films = titles.select("movie_id", F.col("title_clean").alias("title"), F.col("year").cast("smallint").alias("year"))
+    counts = ["n_ratings", "n_positive", "n_negative"]
+    return films.join(rated, "movie_id", "left").join(told, "movie_id", "left").fillna(0, counts).select(
+        "movie_id", "title", "year", "n_ratings", "mean_rating", "n_positive", "n_negative",
+        F.expr("try_divide(n_positive, n_positive + n_negative)").alias("positive_share"))

@@ -11,6 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.operators import explore
 from marquee.operators import text as T
 from marquee.operators.clean import clean_film_tags, random_split
 from marquee.operators.text import classifier as CL
@@ -69,6 +70,12 @@ def weak_label_binary(spark: SparkSession, folder: str) -> DataFrame:
     return TagData(spark, folder).weak.select(*TAG_COLUMNS, "sentiment")
 
 
+def film_reception(spark: SparkSession, folder: str) -> DataFrame:
+    """Half-star ratings of every film beside the sentiment of its tags."""
+    d = TagData(spark, folder)
+    return explore.film_reception(d.titles, d.half_clean, T.weak_label_binary(d.tags_clean, d.pos, d.valence))
+
+
 def random_split_tags(spark: SparkSession, folder: str) -> DataFrame:
     return TagData(spark, folder).split.select(*TAG_COLUMNS, "sentiment", "split")
 

@@ -71,6 +71,29 @@ def test_requests_are_answered_with_profiles_or_the_popular_list(spark, folder,
     assert kinds == {True, False} and all(rows == listed.get(u, popular) for u, rows in got.items())
 
 
+def test_new_visitors_get_the_films_most_rated_in_their_cluster(spark, folder):
+    rows = R.recommend_for_new_profiles(spark, folder).collect()
+    store = segment.fit_segments(spark, folder)
+    members = {r["user_id"]: r["cluster_id"] for r in store.read("assignments").collect()}
+    ratings = {}
+    d = R.RatingData(spark, folder)
+    for r in d.star_clean.collect():
+        if r["user_id"] in members:
+            ratings.setdefault(members[r["user_id"]], {}).setdefault(r["movie_id"], []).append(r["rating"])
+    best = {c: sorted(((-len(v), -sum(v) / len(v), f) for f, v in films.items()))[:10] for c, films in ratings.items()}
+    profiles, lists = {}, {}
+    for r in rows:
+        lists.setdefault(r["user_id"], []).append(r)
+        assert r["size"] == sum(c == r["cluster_id"] for c in members.values()) >= r["n_ratings"]
+        count, _, film = best[r["cluster_id"]][r["rank"] - 1]
+        assert (r["movie_id"], r["n_ratings"]) == (film, -count)
+    for r in segment.partial_profiles(d.clean_raters).collect():
+        got = lists[r["user_id"]]
+        assert sorted(x["rank"] for x in got) == list(range(1, len(best[got[0]["cluster_id"]]) + 1))
+        profiles.setdefault(tuple(r)[1:], set()).add(got[0]["cluster_id"])
+    assert all(len(clusters) == 1 for clusters in profiles.values())
+
+
 def test_readers_follow_the_current_release(spark, folder):
     rows = R.release_recommenders(spark, folder).collect()
     stages = {s: sorted(tuple(r)[1:] for r in rows if r["stage"] == s) for s in ("first", "second", "returned")}
