@@ -125,13 +125,31 @@ def likely_repeats(docs: DataFrame) -> DataFrame:
             raw, rows = byte_view(batch.column("text"))
             runs = anchored(byte_symbols(raw), rows, LENGTH, PIECE)
             runs = runs.where(counted_twice(sketch.value, runs.anchor))
-            row, data = np.searchsorted(rows, runs.start, "right") - 1, raw.tobytes()
-            stretch = [data[a:b] for a, b in zip(runs.start.tolist(), (runs.start + runs.count + LENGTH - 1).tolist())]
+            row = np.searchsorted(rows, runs.start, "right") - 1
             yield pa.record_batch([*(batch.column(c).take(pa.array(row)) for c in ("doc_id", "text_key")), pa.array(runs.start - rows[row]),
-                                   pa.array(runs.anchor.view(np.int64)), pa.array(runs.whole.view(np.int64)), pa.array(stretch, pa.binary())],
-                                  ["doc_id", "text_key", "at", "anchor", "whole", "stretch"])
+                                   pa.array(runs.count.astype(np.int32)), pa.array(runs.anchor.view(np.int64)), pa.array(runs.whole.view(np.int64))],
+                                  ["doc_id", "text_key", "at", "starts", "anchor", "whole"])
 
-    return docs.mapInArrow(run, "doc_id long, text_key long, at long, anchor long, whole long, stretch binary")
+    return docs.mapInArrow(run, "doc_id long, text_key long, at long, starts int, anchor long, whole long")
+
+
+def with_text(docs: DataFrame, stretches: DataFrame) -> DataFrame:
+    """The given stretches with their bytes, cut out of the documents they are in."""
+    columns = ["anchor", "whole", "at", "starts", "bytes"]
+    wanted = stretches.groupBy("document", "text_key").agg(F.collect_list(F.struct(*columns)).alias("stretches"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches):
+            raw, rows = byte_view(batch.column("text"))
+            data, lists = raw.tobytes(), batch.column("stretches")
+            flat, row = lists.flatten(), np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
+            begin = flat.field("at").to_numpy() + rows[row]
+            end = begin + flat.field("starts").to_numpy() + LENGTH - 1
+            yield pa.record_batch([*(batch.column(c).take(pa.array(row)) for c in ("document", "text_key")), *(flat.field(c) for c in columns),
+                                   pa.array([data[a:b] for a, b in zip(begin.tolist(), end.tolist())], pa.binary())], ["document", "text_key", *columns, "stretch"])
+
+    return docs.join(wanted, ["document", "text_key"]).select("document", "text_key", "text", "stretches").mapInArrow(
+        run, "document long, text_key long, anchor long, whole long, at long, starts int, bytes long, stretch binary")
 
 
 def earlier_elsewhere(stretches: DataFrame) -> DataFrame:
@@ -188,22 +206,22 @@ def remove_earlier(docs: DataFrame) -> DataFrame:
     texts count as empty.
 
     Equal stretches are reduced to their first place before they are compared,
-    so a passage that very many documents share is one row by then.
+    so a passage that very many documents share is one row by then.  Until then
+    they are hashes; only anchors with different stretches need the bytes.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").withColumn("text_key", F.xxhash64("text"))
     document = F.coalesce("doc_id", F.lit((1 << 63) - 1))
-    every_start = F.expr(f"shiftrightunsigned(-1L, 64 - (octet_length(stretch) - {LENGTH - 1}))")
-    likely = saved(likely_repeats(texts).withColumn("document", document).withColumn("all", every_start), "stretches")
-    firsts = saved(likely.groupBy("anchor", "whole").agg(F.min(F.struct("document", "text_key", "at")).alias("first"), F.first("stretch").alias("stretch"))
-                   .select("anchor", "whole", "stretch", "first.*"), "distinct_stretches")
-    varied = firsts.groupBy("anchor").agg(F.count("*").alias("n"), F.sum(F.octet_length("stretch")).alias("bytes")).where("n > 1").drop("n")
-    varied = firsts.join(varied, "anchor")
+    place = F.struct("document", "text_key", "at")
+    likely = saved(likely_repeats(texts).withColumn("document", document), "stretches")
+    firsts = saved(likely.groupBy("anchor", "whole").agg(F.min(place).alias("first"), F.max("starts").alias("starts"))
+                   .select("anchor", "whole", "starts", "first.*"), "distinct_stretches")
+    varied = firsts.groupBy("anchor").agg(F.count("*").alias("n"), F.sum(F.col("starts") + LENGTH - 1).alias("bytes")).where("n > 1").drop("n")
+    varied = saved(with_text(texts.withColumn("document", document), firsts.join(varied, "anchor")), "varied_stretches")
     earlier = earlier_elsewhere(varied.where(F.col("bytes") <= BATCH_BYTES)).union(earlier_starts(varied.where(F.col("bytes") > BATCH_BYTES)))
-    masks = firsts.drop("stretch").join(earlier, ["anchor", "whole"], "left")
-    masks = masks.select("anchor", "whole", F.coalesce("mask", F.lit(0)).alias("mask"), F.struct("document", "text_key", "at").alias("first"))
-    is_first = F.struct("document", "text_key", "at") == F.col("first")
-    marks = (likely.drop("stretch").join(masks, ["anchor", "whole"])
-             .select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), "at", F.when(is_first, F.col("mask")).otherwise(F.col("all")).alias("mask"))
+    masks = firsts.join(earlier, ["anchor", "whole"], "left").select("anchor", "whole", F.coalesce("mask", F.lit(0)).alias("mask"), place.alias("first"))
+    every_start = F.expr("shiftrightunsigned(-1L, 64 - starts)")
+    marks = (likely.join(masks, ["anchor", "whole"])
+             .select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), "at", F.when(place == F.col("first"), F.col("mask")).otherwise(every_start).alias("mask"))
              .where("mask <> 0").groupBy("id", "key").agg(F.collect_set(F.struct("at", "mask")).alias("marks")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
