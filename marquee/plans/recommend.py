@@ -22,7 +22,7 @@ from marquee.operators.recommend import popular
 from marquee.operators.recommend import similarity as S
 from marquee.operators.recommend import svd as V
 from marquee.plans.data import RatingData
-from marquee.plans.segment import FeatureData, assign_partial_profiles, fit_segments, job_releases
+from marquee.plans.segment import FeatureData, assign_raters, fit_segments, job_releases
 from marquee.session import fresh_dir
 from marquee.sources.store import Releases, Store
 
@@ -249,24 +249,27 @@ def recommend_for_users(spark: SparkSession, folder: str, model: str = "svd", n:
     return found.select(*cols).join(profiles, "user_id", "left").unionByName(fallback.select(*cols), allowMissingColumns=True)
 
 
-def recommend_for_new_profiles(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+def lists_for_visitors(d: RatingData, store: Store, n: int = 10) -> DataFrame:
     """Place each rater, taken as a new visitor, in a saved cluster and list the films most rated there.
 
     Only age, gender and occupation are used of a visitor.  Every cluster is
     described and ranked once; visitors then take over their cluster's one row.
     """
-    store = fit_segments(spark, folder)
-    d = RatingData(spark, folder)
     films = popular.group_popular_top_n(d.star_clean, store.read("assignments"), d.titles, "cluster_id", n)
     columns = ["rank", "movie_id", "title", "year", "n_ratings", "predicted_rating"]
     lists = films.groupBy("cluster_id").agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("films"))
     described = cluster.cluster_description(store.read("cluster_profiles")).select("cluster_id", "size", "top_genres", "gender_mix")
-    visitors = assign_partial_profiles(spark, folder).select("user_id", "cluster_id")
+    visitors = assign_raters(d.clean_raters, store).select("user_id", "cluster_id")
     # one row for each of at most 16 clusters
     return visitors.join(F.broadcast(described.join(lists, "cluster_id")), "cluster_id").select(
         "user_id", "cluster_id", "size", "top_genres", "gender_mix", F.inline("films"))
 
 
+def recommend_for_new_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """The films most rated in the saved cluster that each rater would join as a new visitor."""
+    return lists_for_visitors(RatingData(spark, folder), fit_segments(spark, folder))
+
+
 def rating_error(spark: SparkSession, folder: str) -> DataFrame:
     d = RecData(spark, folder)
     pairs = d.test.select("user_id", "movie_id", "rating")

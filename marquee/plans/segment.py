@@ -170,13 +170,14 @@ def assign_profiles(profiles_wide: DataFrame, store: Store) -> DataFrame:
     return cluster.nearest_centroid(std, store.read("centroids"))
 
 
-def assign_partial_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Complete every rater's partial profile and assign it to a saved cluster."""
-    d = FeatureData(spark, folder)
-    store = fit_segments(spark, folder)
+def assign_raters(raters: DataFrame, store: Store) -> DataFrame:
+    """Complete each decoded rater's partial profile and assign it to a saved cluster."""
     baseline = features.feature_baseline(store.read("user_features"))
-    wide = features.complete_profiles(partial_profiles(d.clean_raters), baseline)
-    return assign_profiles(wide, store)
+    return assign_profiles(features.complete_profiles(partial_profiles(raters), baseline), store)
+
+
+def assign_partial_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    return assign_raters(RatingData(spark, folder).clean_raters, fit_segments(spark, folder))
 
 
 def fit_outliers(spark: SparkSession, folder: str, refit: bool = False) -> Store:

@@ -2,11 +2,14 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from marquee.operators import cluster, features
 from marquee.operators.recommend import svd as V
 from marquee.plans import prepare, segment
 from marquee.plans import recommend as R
+from marquee.sources.store import Store
 
 
 @pytest.fixture(scope="module")
@@ -71,12 +74,18 @@ def test_requests_are_answered_with_profiles_or_the_popular_list(spark, folder,
     assert kinds == {True, False} and all(rows == listed.get(u, popular) for u, rows in got.items())
 
 
-def test_new_visitors_get_the_films_most_rated_in_their_cluster(spark, folder):
-    rows = R.recommend_for_new_profiles(spark, folder).collect()
-    store = segment.fit_segments(spark, folder)
+def test_new_visitors_get_the_films_most_rated_in_their_cluster(spark, folder, tmp_path):
+    d, store = segment.FeatureData(spark, folder), Store(spark, str(tmp_path / "segments"))
+    feats = store.write("user_features", d.user_features)
+    store.write("scaler", features.scaler_table(d.moments))
+    some = d.standardized.withColumn("cluster_id", (F.row_number().over(Window.orderBy("user_id")) - 1).cast("int")).where("cluster_id < 4")
+    centres = features.to_long(some.drop("user_id").withColumnRenamed("cluster_id", "user_id"), "value").withColumnRenamed("user_id", "cluster_id")
+    store.write("centroids", centres)
+    labels = store.write("assignments", cluster.nearest_centroid(d.standardized, store.read("centroids")))
+    store.write("cluster_profiles", cluster.cluster_profiles(labels, feats, d.clean_raters))
+    rows = R.lists_for_visitors(d, store).collect()
     members = {r["user_id"]: r["cluster_id"] for r in store.read("assignments").collect()}
     ratings = {}
-    d = R.RatingData(spark, folder)
     for r in d.star_clean.collect():
         if r["user_id"] in members:
             ratings.setdefault(members[r["user_id"]], {}).setdefault(r["movie_id"], []).append(r["rating"])
