@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from marquee.operators.recommend import cells as C
@@ -190,3 +191,17 @@ def test_neighbour_lists_equal_a_full_ranking(spark, k):
     kept = 10 if k >= 9 else k
     want = {(i, j) for i in range(10) for j in sorted(range(10), key=lambda j: (-sim[i, j], j))[:kept] if sim[i, j]}
     assert {(r[0], r[1]) for r in S.item_neighbours(sims, spark.range(10), k).collect()} == want
+
+
+def test_products_are_complete_where_they_are_made(spark):
+    cells = spark.range(400).selectExpr("id % 20 as user_id", "id as movie_id", "1D as rating")
+    plan = S.column_products(cells, ["rating"])._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("MapInArrow")] and "Exchange" in plan
+
+
+def test_tasks_pass_on_few_neighbours_of_each_film():
+    film = np.repeat([4, 9], 500)
+    batch = pa.record_batch([pa.array(film), pa.array(np.tile(np.arange(500), 2)), pa.array(np.where(film == 4, -1.0, 1.0))], ["movie_id", "neighbour_id", "sim"])
+    got = S._nearest(batch, 30).to_pandas()
+    assert got.groupby("movie_id")["neighbour_id"].apply(list).to_dict() == {4: list(range(30)), 9: list(range(30))}
+    assert got.groupby("movie_id")["below"].sum().to_dict() == {4: 500, 9: 0}
