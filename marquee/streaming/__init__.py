@@ -96,52 +96,28 @@ def _write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(posixpath.join(_changes(root), f"batch_id={batch_id}"))
 
 
-_DELTA = (
-    "user_id long, movie_id long, rating float, timestamp long, seq long, sign int"
-)
-_STATE = "seq long, rating float, timestamp long"
+def _line_changes(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
+    """A stream of (user_id, movie_id, lines): all valid lines of each pair that a batch brings lines for.
 
-
-def _latest_line(key, batches, state):
-    """Keyed state: the valid line with the highest seq seen so far for one (user, film).
-
-    When a batch brings a line with a higher seq, emits -1 for the line it
-    replaces and +1 for the new one; otherwise emits nothing.
-    """
-    import pandas as pd
-
-    old = state.get if state.exists else None
-    best = old
-    for pdf in batches:
-        valid = pdf[pdf["rating"].notna() & (pdf["rating"] >= HALF_RANGE[0]) & (pdf["rating"] <= HALF_RANGE[1])]
-        if len(valid) == 0:
-            continue
-        top = valid.loc[valid["seq"].idxmax()]
-        if best is None or int(top["seq"]) > int(best[0]):
-            ts = None if pd.isna(top["timestamp"]) else int(top["timestamp"])
-            best = (int(top["seq"]), float(top["rating"]), ts)
-    if best is None or (old is not None and int(best[0]) == int(old[0])):
-        return
-    state.update(best)
-    rows = []
-    if old is not None:
-        rows.append((key[0], key[1], old[1], old[2], old[0], -1))
-    rows.append((key[0], key[1], best[1], best[2], best[0], 1))
-    yield pd.DataFrame(rows, columns=["user_id", "movie_id", "rating", "timestamp", "seq", "sign"]).astype(
-        {"timestamp": "Int64"})
-
-
-def _winner_deltas(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
-    """A stream of (line, sign) deltas: +1 for each new latest line per pair, -1 for the one it replaces.
-
-    The latest line per pair lives in Spark's state store (checkpointed with
-    the query), so each batch looks up only its own pairs.
+    Each line tells in ``arrived`` the time of the batch that brought it.  The
+    lines live in Spark's state store (checkpointed with the query), so each
+    batch looks up only its own pairs.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
+    valid = in_range(_source(spark, source, "half_ratings", max_files), *HALF_RANGE)
+    # the time of a batch is saved with its progress, so a replay gives the same one
+    lines = valid.withColumn("arrived", F.current_timestamp())
+    return lines.groupBy("user_id", "movie_id").agg(F.collect_set(F.struct("seq", "rating", "timestamp", "arrived")).alias("lines"))
+
 
-    lines = _source(spark, source, "half_ratings", max_files).select(*RATING_COLUMNS)
-    return lines.groupBy("user_id", "movie_id").applyInPandasWithState(
-        _latest_line, _DELTA, _STATE, "append", GroupStateTimeout.NoTimeout)
+def _deltas(batch: DataFrame) -> DataFrame:
+    """(movie_id, rating, timestamp, sign): +1 for each pair's new latest line, -1 for the one it replaces."""
+    now = F.array_max(F.transform("lines", lambda x: x["arrived"]))
+    pairs = batch.select("movie_id", F.array_max("lines").alias("new"), "lines", now.alias("now")).select(
+        "movie_id", "new", F.expr("array_max(filter(lines, x -> x.arrived < now))").alias("old"))
+    changed = pairs.where("old is null or new.seq > old.seq")
+    signed = lambda c, sign: F.struct(f"{c}.rating", f"{c}.timestamp", F.lit(sign).alias("sign"))
+    return changed.select("movie_id", F.explode(F.array(signed("new", 1), signed("old", -1))).alias("line")).select(
+        "movie_id", "line.*").where("rating is not null")
 
 
 def stream_upsert_half_ratings(spark: SparkSession, source: str, root: str, checkpoint: str,
@@ -180,8 +156,8 @@ def stream_genre_quarter_counts(spark: SparkSession, source: str, films: DataFra
                                 max_files: int | None = None, wait: bool = True) -> StreamingQuery:
     """Maintain rating counts and sums per (genre, quarter) under corrections.
 
-    The keyed state emits, for each pair whose latest line changes, a
-    retraction of the replaced line and the new line; each batch's deltas are
+    For each pair whose latest line changes, a batch counts the new line and
+    takes back the replaced one, both known from the keyed state; its deltas are
     joined to the (static) film genres, summed per (genre, quarter) and
     written under the batch id, so a replay replaces them.  Late lines count
     in their own quarter; lines without a time never count.
@@ -189,7 +165,7 @@ def stream_genre_quarter_counts(spark: SparkSession, source: str, films: DataFra
     genres = film_genres(films)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("user_id", "movie_id", "rating", utc_timestamp("timestamp").alias("timestamp"), "sign")
+        rows = _deltas(batch).select("movie_id", "rating", utc_timestamp("timestamp").alias("timestamp"), "sign")
         deltas = rows.filter(F.col("timestamp").isNotNull()).join(genres, "movie_id").select(
             "genre", quarter_end(utc_date("timestamp")).alias("period"),
             F.col("sign").cast("long").alias("dn"), (F.col("sign") * F.col("rating").cast("double")).alias("ds"))
@@ -197,8 +173,8 @@ def stream_genre_quarter_counts(spark: SparkSession, source: str, films: DataFra
             "overwrite").parquet(posixpath.join(root, "counts", f"batch_id={batch_id}"))
 
     query = (
-        _winner_deltas(spark, source, max_files).writeStream
-        .option("checkpointLocation", checkpoint).outputMode("append").foreachBatch(apply)
+        _line_changes(spark, source, max_files).writeStream
+        .option("checkpointLocation", checkpoint).outputMode("update").foreachBatch(apply)
         .trigger(availableNow=True).start()
     )
     return _run(query, wait)

@@ -81,3 +81,12 @@ def test_compaction_keeps_the_upserted_table(spark, data_root):
     assert bag(snapshot.collect()) == before
     half = read_table(spark, folder, "half_ratings")
     assert before == bag(clean.clean_half_ratings(half).collect())
+
+
+def test_only_the_latest_line_of_a_pair_counts_in_each_batch(spark):
+    line = "struct<seq:long,rating:float,timestamp:long,arrived:long>"
+    rows = [(1, [(1, 3.0, 100, 1)]), (2, [(1, 3.0, 100, 1), (4, 5.0, 90, 2), (3, 1.0, 80, 2)]),
+            (3, [(5, 2.0, 100, 1), (4, 1.0, 90, 2)]), (4, [(5, 2.0, 100, 1), (5, 2.0, 100, 2)])]
+    batch = spark.createDataFrame([(1, film, lines) for film, lines in rows], f"user_id long, movie_id long, lines array<{line}>")
+    # new; corrected; a late line that is older in the file; the same line again
+    assert sorted(map(tuple, st._deltas(batch).collect())) == [(1, 3.0, 100, 1), (2, 3.0, 100, -1), (2, 5.0, 90, 1)]
