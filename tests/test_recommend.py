@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -205,3 +207,10 @@ def test_tasks_pass_on_few_neighbours_of_each_film():
     got = S._nearest(batch, 30).to_pandas()
     assert got.groupby("movie_id")["neighbour_id"].apply(list).to_dict() == {4: list(range(30)), 9: list(range(30))}
     assert got.groupby("movie_id")["below"].sum().to_dict() == {4: 500, 9: 0}
+
+
+def test_scores_of_candidates_are_summed_where_the_user_is(case):
+    cells, users, films, centred, _ = case
+    edges = S.item_neighbours(S.item_similarity(cells, "rating"), films, k=30)
+    plan = K.knn_top_n(centred, edges, users, films, n=10)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(user_id#" in plan and not re.search(r"hashpartitioning\(user_id#\d+L?, \w+#", plan)
