@@ -107,6 +107,15 @@ def test_svd_matches_numpy(spark):
             assert abs(p[u] @ q[f] - approx[a, b]) < 1e-8
 
 
+def test_user_factors_do_not_join_vectors_to_ratings(spark):
+    centred = spark.createDataFrame([(u, i, float((u * i) % 5 - 2)) for u in range(1, 9) for i in range(1, 7)], "user_id long, movie_id long, c double")
+    films = spark.createDataFrame([(i, [i / 2, 1.0]) for i in range(1, 7)], "movie_id long, q array<double>")
+    p = V.user_factors(centred, V.SvdModel(np.array([2.0, 0.0]), films))
+    assert "Join" not in p._jdf.queryExecution().executedPlan().toString()
+    want = {u: sum(((u * i) % 5 - 2) * i / 4 for i in range(1, 7)) for u in range(1, 9)}
+    assert {r["user_id"]: r["p"] for r in p.collect()} == {u: [pytest.approx(x), 0.0] for u, x in want.items()}
+
+
 def test_svd_of_more_films_than_a_dense_matrix_would_take(spark):
     rng = np.random.default_rng(5)
     cells = {(int(u), int(f)): float(c) for u, f, c in zip(rng.integers(0, 60, 9000), rng.integers(0, 6000, 9000), rng.standard_normal(9000))}
