@@ -23,18 +23,19 @@ STAR_RATINGS = "user_id bigint, movie_id bigint, rating tinyint, timestamp bigin
 
 
 def with_line_numbers(df: DataFrame, header_lines: int = 0) -> DataFrame:
-    """Adds ``seq``: the 1-based line number of each row within its file.
+    """Adds ``seq``: the 1-based line number of each row.
 
-    Rows arrive in file order within a split; each split's rows are counted,
-    earlier splits of the same file give the offset (a small table of one
-    row per split), and the position inside the split completes the number.
+    The files of a folder count as one, in the order of their names.  Rows arrive
+    in file order within a split; each split's rows are counted, earlier splits
+    give the offset (a small table of one row per split), and the position
+    inside the split completes the number.
     """
     tagged = df.select(
         "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
         F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_id"),
     ).persist(StorageLevel.MEMORY_AND_DISK)
     splits = tagged.groupBy("_file", "_block", "_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_id0"))
-    w = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    w = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.withColumn("_off", F.coalesce(F.sum("_n").over(w), F.lit(0)))
     out = tagged.join(F.broadcast(offsets.select("_file", "_block", "_part", "_off", "_id0")), ["_file", "_block", "_part"])
     seq = F.col("_off") + (F.col("_id") - F.col("_id0")) + F.lit(1 + header_lines)
