@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.vocab import FEATURE_COLUMNS, GENRES
 from marquee.operators import clean, cluster, features
-from marquee.operators.cluster.kmeans import fit_many
+from marquee.operators.cluster.kmeans import fit_many, silhouettes
 
 
 def _flags(spark):
@@ -92,6 +92,20 @@ def test_silhouette_singletons_and_single_cluster(spark):
     assert s["silhouette"] is None
 
 
+def test_silhouettes_of_several_labelings_across_blocks(spark):
+    rng = np.random.default_rng(4)
+    x, labels = rng.normal(size=(30, 3)), np.stack([np.arange(30) % 3 * 5, np.arange(30) % 7, np.zeros(30, dtype=int)], axis=1)
+    df = spark.createDataFrame([(i, v.tolist(), c.tolist()) for i, (v, c) in enumerate(zip(x, labels))], "user_id long, v array<double>, labels array<int>")
+    found = {r["labeling"]: r["silhouette"] for r in silhouettes(df, block_size=4).collect()}
+    d = np.sqrt(((x[:, None] - x) ** 2).sum(2))
+    for j in range(2):
+        own = labels[:, j]
+        a = np.array([d[i, own == own[i]].sum() / ((own == own[i]).sum() - 1) for i in range(30)])
+        b = np.array([min(d[i, own == c].mean() for c in set(own) - {own[i]}) for i in range(30)])
+        assert abs(found[j] - ((b - a) / np.maximum(a, b)).mean()) < 1e-6
+    assert found[2] is None
+
+
 def test_batched_kmeans_recovers_planted_clusters(spark):
     rng = np.random.default_rng(3)
     centres = np.array([[0, 0], [10, 0], [0, 10]], dtype=float)
