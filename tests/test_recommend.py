@@ -223,3 +223,15 @@ def test_scores_of_candidates_are_summed_where_the_user_is(case):
     edges = S.item_neighbours(S.item_similarity(cells, "rating"), films, k=30)
     plan = K.knn_top_n(centred, edges, users, films, n=10)._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(user_id#" in plan and not re.search(r"hashpartitioning\(user_id#\d+L?, \w+#", plan)
+
+
+@pytest.mark.parametrize("value", ["rating", "c"])
+def test_tasks_choose_neighbours_before_they_pass_products_on(spark, value):
+    rng = np.random.default_rng(8)
+    rows = [(u, i, float(rng.integers(1, 6)), float(rng.integers(-2, 3))) for u in range(12) for i in range(60) if rng.random() < 0.5]
+    cells = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, c double")
+    films, full, few = C.known_films(cells), S.item_similarity(cells, value), S.item_similarity(cells, value, nearest=2)
+    lists = lambda sims: sorted(tuple(r) for r in S.item_neighbours(sims, films, 2).collect())
+    # a film meets 12 blocks of films, and keeps two of each
+    assert few.count() <= 60 * 12 * 2 < full.count()
+    assert lists(few) == lists(full)
