@@ -235,3 +235,32 @@ def test_tasks_choose_neighbours_before_they_pass_products_on(spark, value):
     # a film meets 12 blocks of films, and keeps two of each
     assert few.count() <= 60 * 12 * 2 < full.count()
     assert lists(few) == lists(full)
+
+
+def test_neighbours_meet_ratings_in_parts_of_users_and_blocks_of_films(spark, monkeypatch):
+    monkeypatch.setattr(K, "FILMS", 7)
+    rng = np.random.default_rng(9)
+    rows = [(u, i, float(rng.integers(1, 6)) if u else 3.0) for u in range(9) for i in range(25) if rng.random() < 0.4]
+    cells = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
+    users, films, mu = C.user_means(cells), C.film_means(cells), C.global_mean(cells)
+    near = {(i, int(j)): float(rng.normal()) for i in range(25) for j in rng.choice(25, 3, replace=False) if i != j}
+    edges = spark.createDataFrame([(i, j, s) for (i, j), s in near.items()], "movie_id long, neighbour_id long, sim double")
+    rated = {u: {i: r for v, i, r in rows if v == u} for u in range(9)}
+    mean = {u: sum(x.values()) / len(x) for u, x in rated.items()}
+
+    def score(u, i):
+        found = [(s, rated[u][j] - mean[u]) for (a, j), s in near.items() if a == i and rated[u].get(j, mean[u]) != mean[u]]
+        return mean[u] + (sum(s * c for s, c in found) / sum(abs(s) for s, _ in found) if found else 0)
+
+    centred, pairs = C.centred_cells(cells, users), users.select("user_id").crossJoin(films.select("movie_id"))
+    predicted = K.knn_predict(pairs, edges, centred, users, films, mu)
+    known = sorted({i for _, i, _ in rows})
+    assert {(r["user_id"], r["movie_id"]): r["prediction"] for r in predicted.collect()} == {
+        (u, i): pytest.approx(np.clip(score(u, i), 0.5, 5)) for u in range(9) for i in known}
+    for keep_seen in (False, True):
+        lists = K.knn_top_n(centred, edges, users, films, 4, keep_seen=keep_seen)
+        want = [(u, n + 1, i) for u in range(1, 9) for n, i in enumerate(
+            sorted((i for i in known if keep_seen or i not in rated[u]), key=lambda i: (-round(score(u, i), 9), i))[:4])]
+        assert sorted(tuple(r)[:3] for r in lists.collect()) == want
+    for frame in (predicted, lists):
+        assert not re.search(r"hashpartitioning\([^)]*neighbour_id|arrays_zip", frame._jdf.queryExecution().executedPlan().toString())
