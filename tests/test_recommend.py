@@ -264,3 +264,10 @@ def test_neighbours_meet_ratings_in_parts_of_users_and_blocks_of_films(spark, mo
         assert sorted(tuple(r)[:3] for r in lists.collect()) == want
     for frame in (predicted, lists):
         assert not re.search(r"hashpartitioning\([^)]*neighbour_id|arrays_zip", frame._jdf.queryExecution().executedPlan().toString())
+
+
+def test_requests_without_evidence_give_sums_of_the_right_type():
+    rows = pa.table({"user_id": [1, 2], "movie_id": [5, 6], "c": pa.array([0.5, None], pa.float64())})
+    films = pa.table({"movie_id": [6], "neighbours": [[5]], "sims": [[0.3]]})
+    got = K._evidence_sums(rows, films)
+    assert got.num_rows == 0 and got.schema.types == [pa.int64(), pa.int64(), pa.float64(), pa.float64()]
