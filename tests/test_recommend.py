@@ -133,6 +133,19 @@ def test_svd_of_more_films_than_a_dense_matrix_would_take(spark):
     assert np.allclose(best, (u[:, :12] * s[:12]) @ vt[:12][:, films], atol=1e-4)
 
 
+def test_svd_passes_write_no_tables(spark, monkeypatch):
+    saved, save = [], V._saved
+    monkeypatch.setattr(V, "_saved", lambda df: saved.append(df.columns) or save(df))
+    monkeypatch.setattr(V, "FILMS_IN_PART", 7)
+    monkeypatch.setattr(V, "EXTRA", 1)
+    rng = np.random.default_rng(4)
+    dense = rng.standard_normal((30, 40)) * (rng.random((30, 40)) < 0.6)
+    cells = [(u, f, float(dense[u, f])) for u, f in zip(*(x.tolist() for x in np.nonzero(dense)))]
+    model = V.fit_svd(spark.createDataFrame(cells, "user_id long, movie_id long, c double"), k=3)
+    assert np.allclose(model.singular_values, np.linalg.svd(dense, compute_uv=False)[:3], atol=1e-8)
+    assert saved == [["movie_id", "q"]]
+
+
 def test_svd_lists_and_predictions_equal_dense_scores(spark, monkeypatch):
     monkeypatch.setattr(V, "USER_BLOCK", 7)
     monkeypatch.setattr(V, "FILM_BLOCK", 5)
