@@ -1,8 +1,10 @@
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from marquee.functions.vocab import FEATURE_COLUMNS, GENRES
 from marquee.operators import clean, cluster, features
+from marquee.operators.cluster import kmeans
 from marquee.operators.cluster.kmeans import fit_many, silhouettes
 
 
@@ -162,3 +164,23 @@ def test_kmeans_uses_every_cluster_id(spark):
     assert set(far) == {0} and far[0].tolist() == [30.0, 0.0]
     fit = fit_many(points, [3], restarts=4)[3]
     assert sorted(np.round(fit.centers[:, 0], 6)) == [0.1, 10.05, 30.0]
+
+
+def test_silhouette_block_meets_other_points_in_little_memory():
+    import tracemalloc
+
+    rng, ks = np.random.default_rng(0), range(2, 17)
+
+    def points(n):
+        labels = np.stack([rng.integers(0, k, n) for k in ks], axis=1).tolist()
+        return pa.record_batch([pa.array(rng.standard_normal((n, 59)).tolist()), pa.array(labels, pa.list_(pa.int32()))], ["v", "labels"])
+
+    block, others = kmeans._Block([dict.fromkeys(range(k), 100) for k in ks]), points(600)
+    block.points.append(points(kmeans.BLOCK))
+    tracemalloc.start()
+    try:
+        block.compare(others)
+        assert tracemalloc.get_traced_memory()[1] < 50e6
+    finally:
+        tracemalloc.stop()
+    assert np.isclose(block.sums[0, :2].sum(), np.sqrt(((block.x[0] - np.array(others["v"].to_pylist())) ** 2).sum(1)).sum())
